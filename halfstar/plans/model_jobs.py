@@ -27,18 +27,16 @@ PREDICTION_COLUMNS = ["user_id", "movie_id", "genre", "rating", "ts", "predictio
 class ModelRun:
     """Enrich, split, prepare and fit over one folder, writing each table once."""
 
-    def __init__(self, spark: SparkSession, folder: str, workspace: Workspace | None = None):
+    def __init__(self, spark: SparkSession, ratings: DataFrame, movies: DataFrame,
+                 workspace: Workspace | None = None):
         self.spark = spark
-        self.folder = folder
+        self.ratings = ratings
+        self.movies = movies
         self.ws = workspace or Workspace(spark)
 
-    @cached_property
-    def ratings(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "ratings")
-
-    @cached_property
-    def movies(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "movies")
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> "ModelRun":
+        return cls(spark, read_table(spark, folder, "ratings"), read_table(spark, folder, "movies"))
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -91,7 +89,7 @@ def model_run(spark: SparkSession, folder: str) -> ModelRun:
     """The session's run over ``folder``, made on first use."""
     key = (spark.sparkContext.applicationId, os.path.abspath(folder))
     if key not in _RUNS:
-        _RUNS[key] = ModelRun(spark, folder)
+        _RUNS[key] = ModelRun.from_folder(spark, folder)
     return _RUNS[key]
 
 
@@ -405,3 +403,18 @@ def predict_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
     distinct = events.dropDuplicates(["event_id"]).where(F.col("rating").isNotNull())
     scored = effects.predict(distinct.select("event_id", "user_id", "movie_id", "rating"), run.model, "item_user")
     return rounded(scored.select("event_id", "user_id", "movie_id", "rating", "prediction"))
+
+
+def rating_model_from_text(spark: SparkSession, rating_paths: str | list[str], catalog_paths: str | list[str],
+                           workspace: Workspace | None = None) -> DataFrame:
+    """The whole job from '::'-delimited rating and catalog files to the leaderboard.
+
+    Both inputs are read with declared schemas (catalog lines cut into exactly
+    three fields); the enriched table, dev and validation, train and test,
+    the effect tables and the leaderboard are all written to the work folder.
+    """
+    from halfstar.sources import delimited
+    run = ModelRun(spark, delimited.read_rating_text(spark, rating_paths),
+                   delimited.read_catalog_text(spark, catalog_paths), workspace)
+    board = effects.leaderboard(run.test, run.validation, run.model)
+    return rounded(run.ws.save(board.coalesce(1), "leaderboard"))

@@ -3,7 +3,7 @@
 import pytest
 
 from halfstar.plans import data_jobs as J
-from conftest import assert_same_rows
+from support import assert_same_rows
 
 CASES = [
     (J.ingest_rating_drops_job, J.INGEST_RATING_DROPS_SQL),

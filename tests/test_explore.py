@@ -3,7 +3,7 @@
 import pytest
 
 from halfstar.plans import explore_jobs as J
-from conftest import assert_same_rows
+from support import assert_same_rows
 
 CASES = [
     (J.rating_distribution_job, J.RATING_DISTRIBUTION_SQL),
