@@ -418,3 +418,9 @@ def rating_model_from_text(spark: SparkSession, rating_paths: str | list[str], c
                    delimited.read_catalog_text(spark, catalog_paths), workspace)
     board = effects.leaderboard(run.test, run.validation, run.model)
     return rounded(run.ws.save(board.coalesce(1), "leaderboard"))
+
+
+PREDICT_PAIRS_SQL = _with(f"""
+SELECT e.event_id, e.user_id, e.movie_id, e.rating, {_r('mu + i.b_item + u.b_user')} AS prediction
+FROM (SELECT DISTINCT * FROM rating_events WHERE rating IS NOT NULL) e
+  LEFT JOIN item i USING (movie_id) LEFT JOIN usr u USING (user_id), mu""")

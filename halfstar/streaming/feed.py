@@ -170,8 +170,9 @@ def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     operators = spark.read.format("state-metadata").load(checkpoint)
     agg_id = operators.where(F.col("operatorName") == "stateStoreSave").first()["operatorId"]
     state = spark.read.format("statestore").option("operatorId", agg_id).load(checkpoint)
+    count_field = state.schema["value"].dataType.fieldNames()[0]
     return state.select(F.col("key.window.start").alias("window_start"),
-                        F.col("value.n_events").alias("n_events"))
+                        F.col(f"value.{count_field}").cast("bigint").alias("n_events"))
 
 
 def hourly_counts(spark: SparkSession, feed: str, target: StreamTarget,
