@@ -80,11 +80,12 @@ def order_statistics(df: DataFrame, wanted: dict[str, set[int]], stats: dict[str
     return found
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, dict[float, float | None]]:
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
+                    counts: dict[str, int] | None = None) -> dict[str, dict[float, float | None]]:
     """Quantiles of each column over its non-null values, interpolated at (N-1)p.
 
     Returns ``{column: {p: value}}``; values are None for a column with no
-    non-null value.
+    non-null value. If ``counts`` is given, it receives each column's N.
     """
     frame = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
     aggs = []
@@ -92,6 +93,8 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> di
         aggs += [F.count(c).alias(f"{c}__n"), F.min(c).alias(f"{c}__lo"), F.max(c).alias(f"{c}__hi")]
     row = frame.agg(*aggs).first()
     stats = {c: (row[f"{c}__n"], row[f"{c}__lo"], row[f"{c}__hi"]) for c in columns}
+    if counts is not None:
+        counts.update({c: stats[c][0] for c in columns})
     wanted = {}
     for c in columns:
         n = stats[c][0]

@@ -25,16 +25,34 @@ from halfstar.operators.joins import flag_membership, lookup
 from halfstar.operators.quantiles import exact_quantiles
 
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
-PREFIX_CHARS = 5
 NULL_STRATUM = -1
 
 
-def quantile_breaks(df: DataFrame, column: str = "rating") -> list[float]:
+def prefix_chars(rows: int) -> int:
+    """Hex prefix length giving about sqrt(rows) buckets, so both the bucket
+    table and one bucket's rows stay near sqrt(rows)."""
+    chars = 1
+    while 16 ** chars < rows ** 0.5 and chars < 8:
+        chars += 1
+    return chars
+
+
+def quantile_breaks(df: DataFrame, column: str = "rating", counts: dict[str, int] | None = None) -> list[float]:
     """Distinct values among the 0, 25, 50, 75 and 100% quantiles, ascending."""
-    q = exact_quantiles(df, [column], QUARTILES)[column]
+    q = exact_quantiles(df, [column], QUARTILES, counts)[column]
     return sorted({v for v in q.values() if v is not None})
 
 
+def stratified_split(df: DataFrame, fraction: float = 0.1, tag: str = "holdout", seed: int = 1,
+                     extra_hash_columns: list[str] | None = None,
+                     breaks: list[float] | None = None) -> DataFrame:
+    """Mark ``held_out`` rows: exactly ceil(fraction * size) per rating stratum."""
+    counts: dict[str, int] = {}
+    cuts = quantile_breaks(df, "rating", counts) if breaks is None else breaks
+    return exact_holdout(df, stratum_of(F.col("rating"), cuts),
+                         holdout_hash(tag, seed, extra_hash_columns), fraction, counts.get("rating"))
+
+
 def stratum_of(value: Column, breaks: list[float]) -> Column:
     """Number of interior breaks strictly below the value; null stays null."""
     count = F.lit(0)
@@ -55,21 +73,18 @@ def quantile_strata(df: DataFrame, breaks: list[float], column: str = "rating")
     return counts.join(F.broadcast(edges), "stratum", "left").select("stratum", "lower", "upper", "n")
 
 
-def quota(size: int, fraction: float) -> int:
-    """ceil(fraction * size) in exact arithmetic."""
-    f = Fraction(fraction).limit_denominator(1_000_000)
-    return -((-size * f.numerator) // f.denominator)
-
-
-def exact_holdout(df: DataFrame, stratum: Column, key: Column, fraction: float) -> DataFrame:
+def exact_holdout(df: DataFrame, stratum: Column, key: Column, fraction: float,
+                  rows: int | None = None) -> DataFrame:
     """``df`` plus ``held_out``: per stratum, the ceil(fraction * size) rows with smallest ``key``.
 
     ``key`` is a lowercase hex hash; rows with equal keys must be identical.
+    ``rows``, the row count if known, sizes the hash prefix buckets.
     """
+    n = rows if rows is not None else df.count()
     keyed = df.withColumns({
         "_stratum": F.coalesce(stratum, F.lit(NULL_STRATUM)),
         "_key": key,
-    }).withColumn("_prefix", F.substring("_key", 1, PREFIX_CHARS))
+    }).withColumn("_prefix", F.substring("_key", 1, prefix_chars(n)))
 
     # Pass 1: rows per stratum and hash prefix; locate the prefix holding the boundary.
     prefixes = keyed.groupBy("_stratum", "_prefix").agg(F.count(F.lit(1)).alias("cnt"))
@@ -139,15 +154,6 @@ def holdout_hash(tag: str = "holdout", seed: int = 1, extra: list[str] | None =
     return split_hash(tag, seed, *parts)
 
 
-def stratified_split(df: DataFrame, fraction: float = 0.1, tag: str = "holdout", seed: int = 1,
-                     extra_hash_columns: list[str] | None = None,
-                     breaks: list[float] | None = None) -> DataFrame:
-    """Mark ``held_out`` rows: exactly ceil(fraction * size) per rating stratum."""
-    cuts = quantile_breaks(df) if breaks is None else breaks
-    return exact_holdout(df, stratum_of(F.col("rating"), cuts),
-                         holdout_hash(tag, seed, extra_hash_columns), fraction)
-
-
 @dataclass
 class SplitResult:
     """A split table with ``held_out`` and ``split`` columns, and its key sets."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators import ingest, prepare, profile, quality
+from halfstar.operators.partitioning import spread
 from halfstar.plans.common import rounded, tables
 from halfstar.sources import delimited
 from halfstar.workspace import Workspace
@@ -229,7 +230,7 @@ def table_shape_job(spark: SparkSession, folder: str) -> DataFrame:
 def column_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Profile of the enriched table; it is written once so the quantile passes read it."""
     ratings, movies = tables(spark, folder, "ratings", "movies")
-    enriched = Workspace(spark).save(prepare.enrich_ratings(ratings, movies), "enriched")
+    enriched = Workspace(spark).save(spread(prepare.enrich_ratings(ratings, movies)), "enriched")
     return rounded(profile.column_summary(enriched), ["mean"])
 
 

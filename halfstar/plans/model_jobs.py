@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators import effects, prepare, splits
+from halfstar.operators.partitioning import spread
 from halfstar.plans.common import rounded, tables
 from halfstar.sources import read_table
 from halfstar.workspace import Workspace
@@ -40,7 +41,7 @@ class ModelRun:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return self.ws.save(prepare.enrich_ratings(self.ratings, self.movies), "enriched")
+        return self.ws.save(spread(prepare.enrich_ratings(self.ratings, self.movies)), "enriched")
 
     @cached_property
     def holdout(self) -> splits.SplitResult:
@@ -272,6 +273,7 @@ def quantile_strata_job(spark: SparkSession, folder: str) -> DataFrame:
 def stratified_split_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every rating row with ``held_out``: exactly a tenth of each stratum, by split hash."""
     (ratings,) = tables(spark, folder, "ratings")
+    ratings = Workspace(spark).save(spread(ratings), "ratings")
     return splits.stratified_split(ratings, 0.1, "holdout").select(
         "user_id", "movie_id", "rating", "ts", "held_out")
 
