@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup, lookup_null_safe
+from halfstar.operators.quantiles import exact_quantiles
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,27 @@ TERMS = {
 }
 
 
+EFFECT_SUMMARY_SCHEMA = ("effect string, n bigint, mean double, min double, q1 double, median double, "
+                         "q3 double, max double")
+
+
+def effect_summary(model: BaselineModel) -> DataFrame:
+    """One row per effect table (movie, user, genre): keys with an effect, mean, min, quartiles, max.
+
+    These are the numbers behind the effect histograms. Each table is reduced
+    by one aggregate and the exact quantile search; only the three summary
+    rows come back to the driver.
+    """
+    rows = []
+    for name, table, column in (("movie", model.item_effects, "b_item"), ("user", model.user_effects, "b_user"),
+                                ("genre", model.genre_effects, "b_genre")):
+        stats = table.agg(F.count(column), F.avg(column), F.min(column), F.max(column)).first()
+        q = exact_quantiles(table, [column], [0.25, 0.5, 0.75])[column]
+        rows.append((name, stats[0], stats[1], stats[2], q[0.25], q[0.5], q[0.75], stats[3]))
+    spark = model.item_effects.sparkSession
+    return spark.createDataFrame(rows, EFFECT_SUMMARY_SCHEMA)
+
+
 def with_effects(rows: DataFrame, model: BaselineModel, genre: bool = True) -> DataFrame:
     """Attach b_item, b_user and (optionally) b_genre by lookup; unseen keys give null."""
     out = lookup(rows, model.item_effects, "movie_id")

@@ -164,7 +164,7 @@ usr AS (SELECT t.user_id, avg(t.rating - mu - i.b_item) AS b_user
         FROM train t LEFT JOIN item i USING (movie_id), mu GROUP BY t.user_id),
 genre AS (SELECT genre, avg(rating - mu) AS b_genre FROM train, mu GROUP BY genre),
 scored AS (
-  SELECT t.user_id, t.movie_id, t.genre, t.rating, t.ts, t.rating_year,
+  SELECT t.user_id, t.movie_id, t.genre, t.rating, t.ts, t.rating_year, t.release_year,
     mu AS p_mean, mu + i.b_item AS p_item, mu + i.b_item + u.b_user AS p_item_user,
     mu + i.b_item + u.b_user + g.b_genre AS p_all
   FROM test t LEFT JOIN item i USING (movie_id) LEFT JOIN usr u USING (user_id)
@@ -216,6 +216,22 @@ RMSE_BY_RATING_YEAR_SQL = _with(f"""
 SELECT rating_year, count(*) AS n_rows, count((rating - p_item_user) ^ 2) AS n_scored,
   {_r('sqrt(avg((rating - p_item_user) ^ 2))')} AS rmse
 FROM scored GROUP BY rating_year""")
+RMSE_BY_RELEASE_YEAR_SQL = _with(f"""
+SELECT release_year, count(*) AS n_rows, count((rating - p_item_user) ^ 2) AS n_scored,
+  {_r('sqrt(avg((rating - p_item_user) ^ 2))')} AS rmse
+FROM scored GROUP BY release_year""")
+
+
+def _effect_sql(name: str, column: str, table: str) -> str:
+    return (f"SELECT '{name}' AS effect, count({column}) AS n, {_r(f'avg({column})')} AS mean, "
+            f"{_r(f'min({column})')} AS min, {_r(f'quantile_cont({column}, 0.25)')} AS q1, "
+            f"{_r(f'quantile_cont({column}, 0.5)')} AS median, {_r(f'quantile_cont({column}, 0.75)')} AS q3, "
+            f"{_r(f'max({column})')} AS max FROM {table}")
+
+
+EFFECT_SUMMARY_SQL = _with("\nUNION ALL ".join(
+    [_effect_sql("movie", "b_item", "item"), _effect_sql("user", "b_user", "usr"),
+     _effect_sql("genre", "b_genre", "genre")]))
 RESIDUAL_BY_USER_ACTIVITY_SQL = _with(f"""
 , activity AS (SELECT user_id, count(*) AS a FROM train GROUP BY user_id)
 SELECT CAST(ceil(log10(a) / 0.2 - 0.5) AS INTEGER) AS bin, count(DISTINCT s.user_id) AS n_users,
@@ -368,18 +384,30 @@ def _scored(run: ModelRun) -> DataFrame:
         "se", effects.squared_error(F.col("rating"), F.col("prediction")))
 
 
-def rmse_by_genre_job(spark: SparkSession, folder: str) -> DataFrame:
+def _rmse_by(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    """Test rows, scored rows and RMSE of the movie + user model per value of ``key``."""
     scored = _scored(model_run(spark, folder))
-    return rounded(scored.groupBy("genre").agg(
+    return rounded(scored.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count("se").alias("n_scored"),
         F.sqrt(F.avg("se")).alias("rmse")))
 
 
+def rmse_by_genre_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _rmse_by(spark, folder, "genre")
+
+
 def rmse_by_rating_year_job(spark: SparkSession, folder: str) -> DataFrame:
-    scored = _scored(model_run(spark, folder))
-    return rounded(scored.groupBy("rating_year").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count("se").alias("n_scored"),
-        F.sqrt(F.avg("se")).alias("rmse")))
+    return _rmse_by(spark, folder, "rating_year")
+
+
+def rmse_by_release_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per release year, the third axis the analysis explores: old films are rated differently."""
+    return _rmse_by(spark, folder, "release_year")
+
+
+def effect_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, min, exact quartiles and max of the fitted movie, user and genre effects."""
+    return rounded(effects.effect_summary(model_run(spark, folder).model))
 
 
 def activity_bin(n) -> "F.Column":
