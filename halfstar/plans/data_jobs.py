@@ -156,6 +156,7 @@ COLUMN_SUMMARY_SQL = f"WITH e AS {_ENRICHED}\n" + "\nUNION ALL ".join(
 def ingest_rating_drops_job(spark: SparkSession, folder: str) -> DataFrame:
     """Validate drop lines; write valid ratings and the quarantine; return the ratings."""
     (drops,) = tables(spark, folder, "rating_drops")
+    drops = spread(drops)
     ws = Workspace(spark)
     ws.save(ingest.quarantined_drop_lines(drops), "drop_quarantine")
     return ws.save(ingest.valid_drop_ratings(drops), "drop_ratings")

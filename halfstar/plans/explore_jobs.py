@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators import explore, prepare
+from halfstar.operators.partitioning import spread
 from halfstar.plans.common import tables
 from halfstar.workspace import Workspace
 
@@ -89,13 +90,13 @@ def _rm(spark: SparkSession, folder: str):
 def enrich_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the enriched ratings: each rating with title and genres."""
     ratings, movies = _rm(spark, folder)
-    return Workspace(spark).save(prepare.enrich_ratings(ratings, movies), "enriched")
+    return Workspace(spark).save(prepare.enrich_ratings(spread(ratings), movies), "enriched")
 
 
 def prepare_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the analysis table, one row per rating and genre label."""
     ratings, movies = _rm(spark, folder)
-    return Workspace(spark).save(prepare.prepare_ratings(ratings, movies), "prepared")
+    return Workspace(spark).save(prepare.prepare_ratings(spread(ratings), movies), "prepared")
 
 
 def explode_genres_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,9 +15,11 @@ latest batch), so a replayed batch changes nothing.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,6 +30,8 @@ from halfstar.schemas import RATING_EVENTS
 DEDUP_DELAY = "1 hour"
 LATENESS = "2 hours"
 LATE_SECONDS = 600
+CHANGE_SCHEMA = ("user_id bigint, movie_id bigint, "
+                 "latest struct<rated_at: timestamp, event_id: bigint, rating: double>")
 
 
 @dataclass(frozen=True)
@@ -96,33 +100,92 @@ def current_ratings_changes(events: DataFrame) -> DataFrame:
     return events.groupBy("user_id", "movie_id").agg(latest)
 
 
+def fold_latest(changes: DataFrame) -> DataFrame:
+    """Per (user, movie) pair, the change with the greatest (rated_at, event_id), withdrawals kept."""
+    return changes.groupBy("user_id", "movie_id").agg(F.max("latest").alias("latest"))
+
+
 def current_ratings_table(changes: DataFrame) -> DataFrame:
     """Fold the merged changes: latest by (rated_at, event_id); withdrawn pairs are absent."""
-    latest = changes.groupBy("user_id", "movie_id").agg(F.max("latest").alias("latest"))
+    latest = fold_latest(changes)
     return latest.where(F.col("latest.rating").isNotNull()).select(
         "user_id", "movie_id", F.col("latest.rating").alias("rating"),
         F.col("latest.rated_at").alias("rated_at"), F.col("latest.event_id").alias("event_id"))
 
 
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _latest_snapshot(spark: SparkSession, output: str) -> tuple[int, DataFrame | None]:
+    """The newest committed snapshot: (last batch it covers, its rows), or (-1, None)."""
+    manifest = _read_or_none(spark, f"{output}/manifest")
+    if manifest is None:
+        return -1, None
+    row = manifest.agg(F.max_by("path", "upto").alias("path"), F.max("upto").alias("upto")).first()
+    if row["upto"] is None:
+        return -1, None
+    return row["upto"], spark.read.parquet(row["path"])
+
+
+def current_pairs(spark: SparkSession, output: str) -> DataFrame:
+    """The pairs' latest changes: the newest snapshot plus the changes of later batches."""
+    upto, snapshot = _latest_snapshot(spark, output)
+    changes = _read_or_none(spark, f"{output}/changes")
+    parts = []
+    if snapshot is not None:
+        parts.append(snapshot.select("user_id", "movie_id", "latest"))
+    if changes is not None:
+        parts.append(changes.where(F.col("batch_id") > upto).select("user_id", "movie_id", "latest"))
+    if not parts:
+        return spark.createDataFrame([], CHANGE_SCHEMA)
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    return merged
+
+
+def compact(spark: SparkSession, output: str, batch_id: int) -> None:
+    """Fold the newest snapshot and later changes up to ``batch_id`` into a new snapshot.
+
+    The snapshot keeps withdrawn pairs, so an older event arriving later still
+    loses to the withdrawal. Its manifest row is appended only after the
+    snapshot is written, so a snapshot cut short by a failure is never read;
+    a replayed batch writes another, equal snapshot.
+    """
+    path = f"{output}/snapshots/upto={batch_id}-{uuid.uuid4().hex}"
+    fold_latest(current_pairs(spark, output)).write.parquet(path)
+    spark.createDataFrame([(batch_id, path)], "upto long, path string").coalesce(1) \
+        .write.mode("append").parquet(f"{output}/manifest")
+
+
 def current_ratings(spark: SparkSession, feed: str, target: StreamTarget,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, compact_every: int = 20) -> DataFrame:
     """Keep each user's current rating per movie, applying re-ratings and withdrawals.
 
-    Each micro-batch is reduced to one row per pair and merged into the
-    table keyed by (user_id, movie_id): the table keeps, per pair, the event
-    with the greatest (rated_at, event_id), so arrival order, late events and
-    replays do not matter, and a withdrawal removes the pair.
+    Each micro-batch is reduced to one row per pair and appended, tagged with
+    its batch id, to the changes table; every ``compact_every`` batches the
+    changes are folded into a snapshot, so a read touches one snapshot and
+    the few batches after it rather than the whole history. Per pair the
+    event with the greatest (rated_at, event_id) wins, so arrival order, late
+    events and replays do not matter, and a withdrawal removes the pair.
     """
     events = read_feed(spark, feed, max_files_per_trigger)
+    output = target.output
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         current_ratings_changes(batch).withColumn("batch_id", F.lit(batch_id)) \
-            .write.mode("append").parquet(target.output)
+            .write.mode("append").partitionBy("batch_id").parquet(f"{output}/changes")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, output, batch_id)
 
     query = (events.writeStream.foreachBatch(merge).option("checkpointLocation", target.checkpoint)
              .trigger(availableNow=True).start())
     _finish(query)
-    return current_ratings_table(spark.read.parquet(target.output))
+    return current_ratings_table(current_pairs(spark, output))
 
 
 # ---------------------------------------------------------------- running counts
