@@ -39,6 +39,31 @@ def validate_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
             .select(*RATING_COLUMNS, "reason"))
 
 
+FEED_COLUMNS = ["event_id", "user_id", "movie_id", "rating", "rated_at", "received_at"]
+
+
+def feed_quality(events: DataFrame, movies: DataFrame) -> DataFrame:
+    """Live-feed events that break a rule, each once, with the first ``reason`` that applies.
+
+    Reasons, in order: key_null (no event or user id), event_time_null,
+    rating_scale (a rating off the half-star scale; a null rating is a
+    withdrawal and valid), received_before_rated, orphan (no catalog movie).
+    Redelivered copies are identical rows and count once; the distinct is a
+    map-side combined aggregate, so a hot event repeated many times is
+    reduced inside each task before the shuffle.
+    """
+    distinct = events.select(*FEED_COLUMNS).distinct()
+    flagged = flag_membership(distinct, movies.select("movie_id").distinct(), "movie_id", "_known")
+    r, rated, received = F.col("rating"), F.col("rated_at"), F.col("received_at")
+    reason = (F.when(F.col("event_id").isNull() | F.col("user_id").isNull(), "key_null")
+              .when(rated.isNull(), "event_time_null")
+              .when(r.isNotNull() & ~on_half_star_scale(r), "rating_scale")
+              .when(received < rated, "received_before_rated")
+              .when(~F.col("_known"), "orphan"))
+    return (flagged.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select(*FEED_COLUMNS, "reason"))
+
+
 def duplicate_ratings(ratings: DataFrame) -> DataFrame:
     """Rows stored two or more times (nulls equal), with ``copies``."""
     return (ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))

@@ -102,6 +102,17 @@ SELECT user_id, movie_id, rating, ts, reason FROM (
       WHEN NOT (ts > 0 AND ts < 2000000000) THEN 'ts_range'
       WHEN movie_id NOT IN (SELECT movie_id FROM movies) THEN 'orphan' END AS reason
   FROM ratings) WHERE reason IS NOT NULL"""
+FEED_QUALITY_SQL = """
+SELECT * FROM (
+  SELECT *, CASE WHEN event_id IS NULL OR user_id IS NULL THEN 'key_null'
+      WHEN rated_at IS NULL THEN 'event_time_null'
+      WHEN rating IS NOT NULL AND NOT (rating * 2 >= 1 AND rating * 2 <= 10 AND rating * 2 = floor(rating * 2))
+        THEN 'rating_scale'
+      WHEN received_at < rated_at THEN 'received_before_rated'
+      WHEN movie_id IS NULL OR movie_id NOT IN (SELECT movie_id FROM movies WHERE movie_id IS NOT NULL)
+        THEN 'orphan' END AS reason
+  FROM (SELECT DISTINCT event_id, user_id, movie_id, rating, rated_at, received_at FROM rating_events))
+WHERE reason IS NOT NULL"""
 DUPLICATE_RATINGS_SQL = """
 SELECT user_id, movie_id, rating, ts, count(*) AS copies FROM ratings
 GROUP BY user_id, movie_id, rating, ts HAVING count(*) >= 2"""
@@ -208,6 +219,12 @@ def validate_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
     return Workspace(spark).save(quality.validate_ratings(ratings, movies), "ratings_quarantine")
 
 
+def feed_quality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the live-feed events that break a rule, with their reason."""
+    events, movies = tables(spark, folder, "rating_events", "movies")
+    return Workspace(spark).save(quality.feed_quality(events, movies), "feed_quarantine")
+
+
 def duplicate_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
     (ratings,) = tables(spark, folder, "ratings")
     return quality.duplicate_ratings(ratings)
