@@ -1,4 +1,4 @@
-"""Data-quality checks on the rating history and the catalog."""
+"""Data-quality checks on the rating history, the catalog and the live feed."""
 
 from __future__ import annotations
 
