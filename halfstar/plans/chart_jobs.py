@@ -13,6 +13,7 @@ from halfstar.operators import explore, histograms, least_squares, smoothing
 from halfstar.plans.common import rounded, tables
 from halfstar.plans.model_jobs import SPLITS_SQL, model_run
 from halfstar.plans.explore_jobs import USER_ACTIVITY_SQL
+from halfstar.workspace import Workspace
 
 USER_ACTIVITY_HISTOGRAM_SQL = f"""
 WITH a AS ({USER_ACTIVITY_SQL}),
@@ -65,5 +66,5 @@ def popularity_smooth_job(spark: SparkSession, folder: str) -> DataFrame:
 def least_squares_effects_job(spark: SparkSession, folder: str) -> DataFrame:
     """Joint least-squares movie and user effects on train, scored on train and test."""
     run = model_run(spark, folder)
-    fit = least_squares.fit_least_squares(run.train, run.model.mu, run.ws.save)
+    fit = least_squares.fit_least_squares(run.train, run.model.mu, Workspace(spark).save)
     return least_squares.least_squares_scores(run.train, run.test, run.model.mu, fit)

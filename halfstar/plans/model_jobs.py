@@ -79,6 +79,12 @@ class ModelRun:
     def model(self) -> effects.BaselineModel:
         return effects.fit_baseline(self.train, self.ws.save)
 
+    @cached_property
+    def leaderboard(self) -> DataFrame:
+        """The five-row error table, written once per run."""
+        board = effects.leaderboard(self.test, self.validation, self.model)
+        return self.ws.save(board.coalesce(1), "leaderboard")
+
     def predictions(self, kind: str) -> DataFrame:
         return effects.predict(self.test, self.model, kind)
 
@@ -374,9 +380,7 @@ def validation_score_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_leaderboard_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the five-row error table of the baseline models."""
-    run = model_run(spark, folder)
-    board = effects.leaderboard(run.test, run.validation, run.model)
-    return rounded(run.ws.save(board.coalesce(1), "leaderboard"))
+    return rounded(model_run(spark, folder).leaderboard)
 
 
 def _scored(run: ModelRun) -> DataFrame:
@@ -446,8 +450,7 @@ def rating_model_from_text(spark: SparkSession, rating_paths: str | list[str], c
     from halfstar.sources import delimited
     run = ModelRun(spark, delimited.read_rating_text(spark, rating_paths),
                    delimited.read_catalog_text(spark, catalog_paths), workspace)
-    board = effects.leaderboard(run.test, run.validation, run.model)
-    return rounded(run.ws.save(board.coalesce(1), "leaderboard"))
+    return rounded(run.leaderboard)
 
 
 PREDICT_PAIRS_SQL = _with(f"""
