@@ -67,4 +67,4 @@ def least_squares_effects_job(spark: SparkSession, folder: str) -> DataFrame:
     """Joint least-squares movie and user effects on train, scored on train and test."""
     run = model_run(spark, folder)
     fit = least_squares.fit_least_squares(run.train, run.model.mu, Workspace(spark).save)
-    return least_squares.least_squares_scores(run.train, run.test, run.model.mu, fit)
+    return rounded(least_squares.least_squares_scores(run.train, run.test, run.model.mu, fit))
