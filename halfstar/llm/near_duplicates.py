@@ -11,10 +11,11 @@ their full shingle sets.
 
 Copies never multiply. Documents with equal sets form one class, and only
 class representatives are compared. Within a band bucket every member is
-compared with the bucket's smallest and largest id. Once the links found so
-far are merged, members of a bucket that still lie in different components
-are compared with growing random parts of the bucket, and at last with all
-of it, so no link between bucket members is lost however large the bucket is.
+compared with the bucket's smallest and largest id. Once the links found
+are merged, most buckets lie in one component. The members of the others are
+dealt into blocks of bounded size and compared on their full sets, block by
+block inside tasks, which return only links that join components. So no link
+between bucket members is lost, and no table of their pairs is made.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ SAMPLES = BANDS * ROWS
 # A pair at similarity 0.8 differs in 38 of 192 samples (standard deviation 5.5) and so flips up to 77
 # bits; this many set bits stand for about 70 differing samples, nearly six deviations more.
 MAX_SKETCH_BITS = 122
+BLOCK_DOCUMENTS = 512
 
 _random = np.random.Generator(np.random.PCG64(11))
 _XOR = _random.integers(0, 1 << 32, SAMPLES, dtype=np.uint64).astype(np.uint32)
@@ -133,6 +135,31 @@ def _confirm(percent: int):
     return lambda: compute
 
 
+def _compare_blocks(percent: int):
+    """For one pair of blocks, one link for each two components that are linked."""
+    def compare(rows: pa.Table) -> pa.Table:
+        block, ids, component = (rows[c].to_numpy() for c in ("block", "doc_id", "component"))
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["items"]]
+        sizes = np.array([len(s) for s in sets])
+        left = block == rows["x"][0].as_py()
+        right = block == rows["y"][0].as_py()
+        place = np.where(left, np.cumsum(left), np.cumsum(right)) - 1
+        items, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(items, kind="stable")
+        items, owners = items[order], owners[order]
+        shared = np.zeros((left.sum(), right.sum()), dtype=np.int32)
+        firsts = np.flatnonzero(np.append(True, items[1:] != items[:-1]))
+        ends = np.append(firsts[1:], len(items))
+        for low, high in zip(firsts[ends - firsts > 1].tolist(), ends[ends - firsts > 1].tolist()):
+            holders = owners[low:high]
+            shared[np.ix_(place[holders[left[holders]]], place[holders[right[holders]]])] += 1
+        united = sizes[left][:, None] + sizes[right][None, :] - shared
+        a, b = np.nonzero((100 * shared >= percent * united) & (component[left][:, None] != component[right][None, :]))
+        _, once = np.unique(np.stack([component[left][a], component[right][b]]), axis=1, return_index=True)
+        return pa.table({"a": ids[left][a[once]], "b": ids[right][b[once]]})
+    return compare
+
+
 def _differing_bits(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
 
@@ -144,6 +171,12 @@ class _Comparison:
         self.workspace, self.documents, self.size, self.percent = workspace, documents, size, percent
         self.sketches = features.select("doc_id", "sketch")
 
+    def sets(self, ids: DataFrame, name: str) -> DataFrame:
+        """``doc_id`` and full shingle set (``items``) of the documents in ``ids``."""
+        texts = self.documents.join(self.workspace.save(ids.distinct(), f"{name}-involved"), "doc_id", "left_semi")
+        sets = add_columns(texts.dropDuplicates(["doc_id"]), "items binary", _only_sets(self.size))
+        return self.workspace.save(sets.select("doc_id", "items"), f"{name}-sets")
+
     def links(self, pairs: DataFrame, name: str) -> DataFrame:
         """The distinct ``pairs`` (a, b) whose full sets are similar enough."""
         save, sketches = self.workspace.save, self.sketches
@@ -153,15 +186,32 @@ class _Comparison:
                  .where(_differing_bits(F.col("sketch_a"), F.col("sketch_b")) <= MAX_SKETCH_BITS)
                  .select("a", "b"))
         close = save(close, f"{name}-close")
-        involved = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        texts = self.documents.join(save(involved, f"{name}-involved"), "doc_id", "left_semi")
-        sets = save(add_columns(texts.select("doc_id", "text"), "items binary", _only_sets(self.size))
-                    .select("doc_id", "items"), f"{name}-sets")
+        sets = self.sets(close.select(F.explode(F.array("a", "b")).alias("doc_id")), name)
         both = (close.join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("items_a")), "a")
                 .join(sets.select(F.col("doc_id").alias("b"), F.col("items").alias("items_b")), "b"))
         return save(add_columns(both, "linked boolean", _confirm(self.percent)).where("linked").select("a", "b"),
                     f"{name}-links")
 
+    def links_across(self, unsettled: DataFrame) -> DataFrame:
+        """Links between different components among documents that share buckets, directly or over others.
+
+        ``unsettled`` holds ``doc_id``, its ``component`` and the ``first``
+        document of each shared bucket. Documents so connected are dealt into
+        blocks, and each pair of blocks is compared in one task.
+        """
+        save = self.workspace.save
+        near = save(connected_components(self.workspace, unsettled.select(F.col("doc_id").alias("a"), F.col("first").alias("b")),
+                                         "near"), "near")
+        near = near.select(F.col("node").alias("doc_id"), F.col("component").alias("near"))
+        sizes = save(near.groupBy("near").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks")), "near-sizes")
+        sets = self.sets(near.select("doc_id"), "near")
+        rows = (sets.join(near, "doc_id").join(unsettled.select("doc_id", "component").distinct(), "doc_id").join(sizes, "near")
+                .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                .select("near", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
+                        "block", "doc_id", "component", "items"))
+        return save(rows.groupBy("near", "x", "y").applyInArrow(_compare_blocks(self.percent), "a long, b long"), "near-links")
+
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """Per document ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -196,22 +246,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: i
     components = save(connected_components(workspace, edges, "star-components"), "components-0")
 
     # Buckets of more than three may hold links that touch neither end of the bucket.
-    large = members.where("members > 3").select("band", "doc_id", "members")
-    for step, part in enumerate((4, 64, None), 1):
-        placed = large.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "band", "doc_id", "members", F.coalesce("component", "doc_id").alias("component"))
-        placed = save(placed, f"placed-{step}")
-        mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-        large = save(placed.join(save(mixed.select("band"), f"mixed-{step}"), "band", "left_semi"), f"open-{step}")
-        if large.isEmpty():
-            break
-        chosen = large if part is None else large.where(
-            F.pmod(F.xxhash64("doc_id", "band", F.lit(step)), F.col("members")) < part)
-        across = large.alias("m").join(chosen.alias("p"), "band").where("m.component <> p.component").select(
-            F.greatest("m.doc_id", "p.doc_id").alias("a"), F.least("m.doc_id", "p.doc_id").alias("b"))
-        edges = save(edges.union(compare.links(across, f"open-{step}")), f"edges-{step}")
-        components = save(connected_components(workspace, edges, f"components-{step}-steps"), f"components-{step}")
-        large = large.select("band", "doc_id", "members")
+    placed = save(members.where("members > 3").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                  .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed")
+    mixed = save(placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                            F.min("doc_id").alias("first")).where("x < y").select("band", "first"), "mixed")
+    unsettled = save(placed.join(mixed, "band"), "unsettled")
+    if not unsettled.isEmpty():
+        edges = save(edges.union(compare.links_across(unsettled)), "edges")
+        components = save(connected_components(workspace, edges, "all-components"), "components-1")
 
     merged = (features.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("set_digest"))
                               .alias("set_digest"))
