@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm import decontamination, line_dedup, near_duplicates, url_rules
+from halfstar.llm import (
+    decontamination,
+    inner_products,
+    language,
+    line_dedup,
+    near_duplicates,
+    quality,
+    toxicity,
+    url_rules,
+)
 from halfstar.llm.packing import pack_pieces, token_pieces
 from halfstar.llm.token_records import read_index, read_token_records, write_token_records
 from halfstar.workspace import Workspace
@@ -67,3 +76,34 @@ def pack_documents(documents: DataFrame, tokenizers: str | None = None) -> DataF
     """Places of all documents' pieces, with a checksum of their ids instead of the ids."""
     pieces = token_pieces(documents, tokenizer_file("word_bpe_49k.json", tokenizers), end_id=1, max_tokens=4096)
     return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def score_toxicity(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """``documents`` scored by a classifier chain trained on the folder's labelled documents."""
+    texts, labels = toxicity.training_rows(read(spark, folder, "documents", "doc_id", "text"),
+                                           read(spark, folder, "labels", "doc_id", "toxic"))
+    return toxicity.predict_toxicity(documents, toxicity.fit_chain(texts, labels, toxicity.CATEGORIES))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the probability of each toxicity category and the verdict."""
+    return score_toxicity(spark, read(spark, folder, "documents", "doc_id", "text"), folder).drop("text")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the posterior of the quality heuristics and the learned quality."""
+    return quality.score_quality(read(spark, folder, "documents", "doc_id", "text")).drop("text")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language; a third of the documents are held out from training."""
+    documents = read(spark, folder, "documents", "doc_id", "text", "lang").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1)
+    model = language.fit_language_model(documents.where(~F.col("held_out")))
+    return language.predict_language(documents.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of every hundredth vector with all others."""
+    vectors = read(spark, folder, "embeddings", "vec_id", "embedding")
+    return inner_products.largest_inner_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
