@@ -7,9 +7,11 @@ weighted sum per text and scoring needs no sorting.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 BUCKETS = 1 << 18
 
@@ -35,21 +37,30 @@ class LinearModel:
     dense: np.ndarray
     bias: float
 
+    def squash(self, scores: np.ndarray, dense: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(scores + dense @ self.dense + self.bias, -30, 30)))
+
     def probability(self, bags: Bags, dense: np.ndarray) -> np.ndarray:
-        z = bags.scores(self.weights) + dense @ self.dense + self.bias
-        return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+        return self.squash(bags.scores(self.weights), dense)
 
 
 class Sample:
-    """Distinct (text, feature) values of a training sample."""
-
-    def __init__(self, bags: Bags):
-        sizes = np.diff(bags.bounds)
-        texts = np.repeat(np.arange(len(sizes)), sizes)
-        keys, counts = np.unique(texts * BUCKETS + bags.features, return_counts=True)
-        self.texts, self.features = keys // BUCKETS, keys % BUCKETS
-        self.values = counts / np.sqrt(np.maximum(sizes, 1))[self.texts]
-        self.n = len(sizes)
+    """Distinct (text, feature) values of a training sample, gathered a few texts at a time."""
+
+    def __init__(self, texts: list[str], features_of: Callable[[pa.Array], Bags], batch: int = 128):
+        parts, self.n = [], len(texts)
+        for low in range(0, self.n, batch):
+            bags = features_of(pa.array(texts[low:low + batch], pa.string()))
+            sizes = np.diff(bags.bounds)
+            keys, counts = np.unique(np.repeat(np.arange(len(sizes)), sizes) * BUCKETS + bags.features, return_counts=True)
+            rows = keys // BUCKETS
+            parts.append(((low + rows).astype(np.int32), (keys % BUCKETS).astype(np.int32),
+                          (counts / np.sqrt(sizes[rows])).astype(np.float32)))
+        self.texts, self.features, self.values = (np.concatenate(x) for x in zip(*parts)) if parts else (
+            np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32))
+
+    def probability(self, model: LinearModel, dense: np.ndarray) -> np.ndarray:
+        return model.squash(np.bincount(self.texts, self.values * model.weights[self.features], self.n), dense)
 
     def fit(self, target: np.ndarray, rows: np.ndarray, dense: np.ndarray, keep: int = 100,
             steps: int = 60, l2: float = 1e-3) -> LinearModel:

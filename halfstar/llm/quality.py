@@ -126,7 +126,7 @@ def fit_quality(voted: DataFrame, limit: int = SAMPLE_ROWS) -> tuple[dict[tuple[
     rows = voted.where("text is not null").select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), _pattern().alias("votes"),
                                                   F.xxhash64("doc_id").alias("place")).orderBy("place").limit(limit).collect()
     target = np.array([by_pattern[tuple(r["votes"])] for r in rows])
-    sample = Sample(byte_features(pa.array([r["text"] for r in rows], pa.string())))
+    sample = Sample([r["text"] for r in rows], byte_features)
     return by_pattern, sample.fit(target, np.ones(len(rows), bool), np.zeros((len(rows), 0)))
 
 

@@ -21,7 +21,7 @@ from halfstar.llm.linear import BUCKETS, Bags, LinearModel, Sample
 from halfstar.llm.words import ALPHANUMERIC, LOWER, hash_words, mix, text_buffer
 
 FOLDS = 3
-SAMPLE_ROWS = 8000
+SAMPLE_ROWS = 4000
 SAMPLE_CHARS = 20_000
 BEGINNINGS = (4, 5)
 # A labelled toxic document belongs to a category if it has one of its words.
@@ -66,13 +66,12 @@ class Chain:
 
 def fit_chain(texts: list[str], labels: np.ndarray, categories: list[str], folds: int = FOLDS) -> Chain:
     """Train the chain on ``texts`` and 0/1 ``labels``, one column per category."""
-    bags = word_features(pa.array(texts, pa.string()))
-    sample, fold = Sample(bags), np.arange(len(texts)) % folds
+    sample, fold = Sample(texts, word_features), np.arange(len(texts)) % folds
     known, models, everything = np.zeros((len(texts), 0)), [], np.ones(len(texts), bool)
     for target in labels.T.astype(float):
         unseen = np.zeros(len(texts))
         for k in range(folds):
-            unseen[fold == k] = sample.fit(target, fold != k, known).probability(bags, known)[fold == k]
+            unseen[fold == k] = sample.probability(sample.fit(target, fold != k, known), known)[fold == k]
         models.append(sample.fit(target, everything, known))
         known = np.column_stack([known, unseen])
     return Chain(categories, models)
