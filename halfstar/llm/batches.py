@@ -28,5 +28,6 @@ def add_columns(df: DataFrame, added: str, start: Callable[[], Compute]) -> Data
             yield pa.RecordBatch.from_arrays(
                 [batch.column(f.name) for f in kept] + [columns[f.name] for f in new],
                 names=[f.name for f in kept] + new.names)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, T.StructType(kept + list(new)))

@@ -28,7 +28,7 @@ FILTER_BITS = 1 << 27
 SEGMENT_BITS = 1 << 19
 PROBES = 2
 # Filter positions a task gathers before it writes them out as segments.
-BUFFERED_POSITIONS = 1 << 22
+BUFFERED_POSITIONS = 1 << 20
 
 
 def line_digest(line: bytes, min_chars: int) -> bytes | None:

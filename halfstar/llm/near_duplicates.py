@@ -98,20 +98,17 @@ def _lists(values: np.ndarray, rows: np.ndarray, total: int) -> pa.Array:
 
 
 def _features(size: int):
+    def features(column: pa.Array) -> dict[str, pa.Array]:
+        sets = shingle_sets(column, size)
+        rows = np.flatnonzero([len(s) for s in sets])
+        samples = min_samples([sets[i] for i in rows]) if len(rows) else np.zeros((0, SAMPLES), np.uint32)
+        return {"n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                "set_digest": pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
+                "sketch": _lists(odd_sketches(samples), rows, len(sets)), "bands": _lists(band_keys(samples), rows, len(sets))}
+
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        parts = []
-        for low in range(0, len(batch), 256):
-            part = batch.slice(low, 256)
-            sets = shingle_sets(part.column("text"), size)
-            parts.append((sets, [i + low for i, s in enumerate(sets) if len(s)]))
-        sizes = [len(s) for sets, _ in parts for s in sets]
-        digests = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for sets, _ in parts for s in sets]
-        samples = [min_samples([s for s in sets if len(s)]) for sets, rows in parts if rows]
-        samples = np.concatenate(samples) if samples else np.zeros((0, SAMPLES), np.uint32)
-        rows = np.array([r for _, rows in parts for r in rows], dtype=np.int64)
-        return {"n_shingles": pa.array(sizes, pa.int64()), "set_digest": pa.array(digests, pa.binary()),
-                "sketch": _lists(odd_sketches(samples), rows, len(batch)),
-                "bands": _lists(band_keys(samples), rows, len(batch))}
+        parts = [features(batch.column("text").slice(low, 256)) for low in range(0, max(len(batch), 1), 256)]
+        return {name: pa.concat_arrays([p[name] for p in parts]) for name in parts[0]}
     return lambda: compute
 
 

@@ -17,9 +17,9 @@ from tokenizers import Tokenizer
 
 from halfstar.llm.words import WHITE_SPACE, hash_words, text_buffer
 
-SLOTS = 1 << 22
-# Token ids a worker keeps; at 4 bytes each about 100 MB.
-KEPT_IDS = 25_000_000
+SLOTS = 1 << 21
+# Token ids a worker keeps; at 4 bytes each 32 MB.
+KEPT_IDS = 8_000_000
 _ANY_BYTE = np.ones(256, dtype=bool)
 _SPACE = np.array([b in WHITE_SPACE for b in range(256)])
 _LETTER = np.array([chr(b).isalpha() and b < 0x80 for b in range(256)])
