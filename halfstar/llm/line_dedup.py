@@ -167,5 +167,6 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 20, min_documents
     drops = workspace.save(suspects.join(repeated, "line").where("doc_id <> keeper")
                            .groupBy("doc_id").agg(F.collect_set("line").alias("repeated_lines")), "drops")
     kept = [c for c in documents.columns if c.lower() not in ("n_lines", "n_dropped", "repeated_lines")]
-    return add_columns(documents.select(*kept).join(drops, "doc_id", "left"),
+    # Both sides grow with the documents, so the join is a shuffled one at every size.
+    return add_columns(documents.select(*kept).join(drops.hint("merge"), "doc_id", "left"),
                        "text string, n_lines long, n_dropped long", _drop_lines(min_chars)).drop("repeated_lines")
