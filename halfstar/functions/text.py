@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text forms of numbers, as full-string regular expressions.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-POSITIVE_INTEGER_TEXT = r"^[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+POSITIVE_INTEGER_TEXT = r"\A[0-9]+\z"
+DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 DELIMITER = "::"
 

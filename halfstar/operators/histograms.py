@@ -35,14 +35,14 @@ def log_count_histogram(counts: DataFrame, column: str = "n", width: float = 0.2
 
 
 def ten_bin_histogram(values: DataFrame, column: str, bins: int = 10) -> DataFrame:
-    """Histogram with width (max - min) / (bins - 1); one bin 0 when all values are equal."""
+    """Histogram with width (max - min) / (bins - 1); one bin 0 when all values are equal but for rounding."""
     stats = values.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),
                        F.count(column).alias("n")).first()
     spark = values.sparkSession
     if stats["n"] == 0:
         return spark.createDataFrame([], "bin int, lower double, upper double, n bigint")
     width = (stats["hi"] - stats["lo"]) / (bins - 1)
-    if width == 0:
+    if width <= 1e-12 * max(abs(stats["lo"]), abs(stats["hi"])):
         return spark.createDataFrame([(0, float(stats["lo"]), float(stats["lo"]), stats["n"])],
                                      "bin int, lower double, upper double, n bigint")
     return histogram(values, column, width)

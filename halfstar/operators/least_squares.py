@@ -51,7 +51,8 @@ def fit_least_squares(train: DataFrame, mu: float, save, tolerance: float = TOLE
 
     Conjugate gradients with a Jacobi preconditioner (each key's row count).
     Per iteration: one pass over the rows for A'A p, then small-table steps.
-    ``save(df, name)`` writes a table and returns it read back.
+    ``save(df, name)`` writes a table and returns it read back. Raises
+    RuntimeError when ``max_iterations`` do not reach ``tolerance``.
     """
     rows = save(train.where(F.col("rating").isNotNull()).select(
         "movie_id", "user_id", (F.col("rating") - F.lit(mu)).alias("y")), "ls_rows")
@@ -86,6 +87,8 @@ def fit_least_squares(train: DataFrame, mu: float, save, tolerance: float = TOLE
         vec = step.select("kind", "key", "d", "x", "g",
                           (F.col("g") / F.col("d") + F.lit(beta) * F.col("p")).alias("p"))
         gamma = new_gamma
+    if norm > tolerance * tolerance * norm0:
+        raise RuntimeError(f"the least-squares fit has not converged after {it} iterations")
     item, user = _split(vec, "x")
     items = save(item.withColumnRenamed("_i", "b_item"), "ls_item_effects")
     users = save(user.withColumnRenamed("_u", "b_user"), "ls_user_effects")

@@ -27,7 +27,7 @@ def table_shape(df: DataFrame) -> DataFrame:
 def _mean(col: str, dtype: T.DataType):
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         # Sum integers exactly as decimals, then divide once.
-        return (F.sum(F.col(col).cast("decimal(38,0)")) / F.count(col)).cast("double")
+        return F.try_divide(F.sum(F.col(col).cast("decimal(38,0)")).cast("double"), F.count(col))
     return F.avg(col)
 
 

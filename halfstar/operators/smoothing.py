@@ -12,6 +12,7 @@ aggregate, and only the 10 x 10 algebra runs on the driver.
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -25,7 +26,7 @@ GRID = 80
 
 def t_quantile(p: float, df: float) -> float:
     """Student-t quantile by a Cornish-Fisher expansion of the normal quantile."""
-    z = normal_quantile(p)
+    z = NormalDist().inv_cdf(p)
     if df <= 0 or math.isinf(df):
         return z
     g1 = (z ** 3 + z) / 4
@@ -34,32 +35,6 @@ def t_quantile(p: float, df: float) -> float:
     return z + g1 / df + g2 / df ** 2 + g3 / df ** 3
 
 
-def normal_quantile(p: float) -> float:
-    """Inverse normal CDF (Acklam's rational approximation refined by one Newton step)."""
-    a = [-3.969683028665376e+01, 2.209460984245205e+02, -2.759285104469687e+02,
-         1.383577518672690e+02, -3.066479806614716e+01, 2.506628277459239e+00]
-    b = [-5.447609879822406e+01, 1.615858368580409e+02, -1.556989798598866e+02,
-         6.680131188771972e+01, -1.328068155288572e+01]
-    c = [-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e+00,
-         -2.549732539343734e+00, 4.374664141464968e+00, 2.938163982698783e+00]
-    d = [7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e+00, 3.754408661907416e+00]
-    lo = 0.02425
-    if p < lo:
-        q = math.sqrt(-2 * math.log(p))
-        x = (((((c[0] * q + c[1]) * q + c[2]) * q + c[3]) * q + c[4]) * q + c[5]) / \
-            ((((d[0] * q + d[1]) * q + d[2]) * q + d[3]) * q + 1)
-    elif p > 1 - lo:
-        return -normal_quantile(1 - p)
-    else:
-        q = p - 0.5
-        r = q * q
-        x = (((((a[0] * r + a[1]) * r + a[2]) * r + a[3]) * r + a[4]) * r + a[5]) * q / \
-            (((((b[0] * r + b[1]) * r + b[2]) * r + b[3]) * r + b[4]) * r + 1)
-    e = 0.5 * math.erfc(-x / math.sqrt(2)) - p
-    u = e * math.sqrt(2 * math.pi) * math.exp(x * x / 2)
-    return x - u / (1 + x * u / 2)
-
-
 def loess(points: DataFrame, x: str, y: str, span: float = 0.75, grid: int = GRID,
           level: float = 0.95) -> DataFrame:
     """Local quadratic fit with tricube weights over the nearest floor(span * n) points.
@@ -127,15 +102,29 @@ def loess(points: DataFrame, x: str, y: str, span: float = 0.75, grid: int = GRI
                          (F.col("fit") + t * F.col("se")).alias("upper"))
 
 
+def _bending(knots: list[float]) -> np.ndarray:
+    """Integrals over [0, 1] of the products of the spline basis' second derivatives.
+
+    They are quadratics between knots, where three-point Gauss quadrature is exact.
+    """
+    edges = np.array([0.0, *knots, 1.0])
+    at, weight = np.polynomial.legendre.leggauss(3)
+    half = np.diff(edges)[:, None] / 2
+    t = (edges[:-1, None] + half * (at + 1)).ravel()
+    second = np.stack([0 * t, 0 * t, 2 + 0 * t, 6 * t, *(6 * np.maximum(t - k, 0.0) for k in knots)])
+    return (second * (half * weight).ravel()) @ second.T
+
+
 def penalized_spline(points: DataFrame, x: str, y: str, knots: int = 6, grid: int = GRID,
                      level: float = 0.95) -> DataFrame:
-    """Penalized cubic regression spline with smoothness chosen by GCV.
+    """Penalized cubic regression spline with smoothness chosen by restricted maximum likelihood.
 
     Basis: 1, t, t^2, t^3 and (t - k_j)^3_+ for ``knots`` interior knots at
-    quantiles of the distinct x, where t is x scaled to [0, 1]; the knot
-    coefficients carry a ridge penalty. One Spark aggregate gives X'X, X'y
-    and y'y; the penalty is chosen on the driver by generalized
-    cross-validation over a log grid. Returns ``x, fit, se, lower, upper``.
+    quantiles of the distinct x, where t is x scaled to [0, 1]. The integral of
+    the curve's squared second derivative is penalized, also across wide gaps
+    without points, so only a straight line is free. One Spark aggregate gives
+    X'X, X'y and y'y; the penalty is chosen on the driver over a log grid.
+    Returns ``x, fit, se, lower, upper``.
     """
     spark = points.sparkSession
     pts = points.select(F.col(x).cast("double").alias("px"), F.col(y).cast("double").alias("py")) \
@@ -168,10 +157,10 @@ def penalized_spline(points: DataFrame, x: str, y: str, knots: int = 6, grid: in
             XtX[i, j] = XtX[j, i] = row[f"xx{i}_{j}"]
     Xty = np.array([row[f"xy{i}"] for i in range(p)])
     yy = row["yy"]
-    pen = np.diag([0.0] * 4 + [1.0] * knots)
-    scale = np.trace(XtX) / p
+    pen = _bending(kappa)
+    scale = np.trace(XtX) / np.trace(pen)
     best = None
-    for lam in np.logspace(-8, 4, 61) * scale:
+    for lam in np.logspace(-8, 8, 81) * scale:
         M = XtX + lam * pen
         try:
             Minv = np.linalg.inv(M)
@@ -182,12 +171,15 @@ def penalized_spline(points: DataFrame, x: str, y: str, knots: int = 6, grid: in
         edf = float(np.trace(Minv @ XtX))
         if n - edf <= 0:
             continue
-        gcv = n * rss / (n - edf) ** 2
-        if best is None or gcv < best[0]:
-            best = (gcv, beta, Minv, rss, edf)
+        penalized = rss + lam * beta @ pen @ beta
+        if penalized <= 0:
+            continue
+        criterion = (n - 2) * math.log(penalized) + np.linalg.slogdet(M)[1] - (p - 2) * math.log(lam)
+        if best is None or criterion < best[0]:
+            best = (criterion, beta, Minv, rss, edf)
     if best is None:
         return spark.createDataFrame([], SMOOTH_SCHEMA)
-    _gcv, beta, Minv, rss, edf = best
+    _, beta, Minv, rss, edf = best
     sigma2 = max(rss, 0.0) / (n - edf)
     t = t_quantile(0.5 + level / 2, n - edf)
     rows = []

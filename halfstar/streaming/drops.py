@@ -32,8 +32,10 @@ def file_lines(files: DataFrame) -> DataFrame:
     """``drop_name, line_no, line`` from whole-file rows (``path``, ``content``).
 
     A final newline ends the last line rather than starting an empty one.
+    Bytes that are not UTF-8 become the replacement character, so only their
+    own line fails validation.
     """
-    text = F.decode(F.col("content"), "UTF-8")
+    text = F.make_valid_utf8(F.col("content").cast("string"))
     parts = F.split(text, "\n")
     lines = (F.when(text == "", F.array().cast("array<string>"))
              .when(text.endswith("\n"), F.slice(parts, 1, F.size(parts) - 1))

@@ -1,10 +1,10 @@
 """Jobs over the live rating feed, read as a stream of Parquet files.
 
 The feed is a folder of Parquet files of rating events, landing in
-``received_at`` order. A redelivered event repeats its row exactly, receipt
-time included, so copies are dropped with ``dropDuplicatesWithinWatermark``
-on ``event_id`` under a short watermark on ``received_at``: the state holds
-only the event ids of the last hour of receipts, however long the feed runs.
+about ``received_at`` order. A redelivered event repeats its row exactly,
+receipt time included, so a new batch is compared only with events landed
+under the same receipt days. No event is too late for that: a file delivered
+hours or weeks after its turn lands in full, and no state grows with the feed.
 
 Every job checkpoints its progress and writes through a sink whose result is
 exact after a stop and restart at any point: file sinks commit each batch
@@ -16,6 +16,7 @@ latest batch), so a replayed batch changes nothing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from halfstar.operators.joins import small_side
 from halfstar.operators.prepare import genre_labels
 from halfstar.schemas import RATING_EVENTS
 
-DEDUP_DELAY = "1 hour"
+DAY_MICROS = 86_400_000_000
 LATENESS = "2 hours"
 LATE_SECONDS = 600
 CHANGE_SCHEMA = ("user_id bigint, movie_id bigint, "
@@ -49,11 +50,6 @@ def read_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | Non
     return reader.parquet(folder)
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Drop redelivered copies of an event id (copies are identical rows)."""
-    return events.withWatermark("received_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["event_id"])
-
-
 def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
 
@@ -64,33 +60,52 @@ def _file_sink(frame: DataFrame, target: StreamTarget, mode: str = "append", ava
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
 
 
-def _batch_sink(frame: DataFrame, target: StreamTarget, mode: str, available_now: bool = True):
-    """Append each micro-batch, tagged with its batch id, to the output table."""
+def _replace_partitions(rows: DataFrame, path: str, *by: str) -> None:
+    """Write ``rows`` so that a replayed batch replaces what its first attempt wrote."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(target.output)
 
-    writer = (frame.writeStream.outputMode(mode).foreachBatch(append)
-              .option("checkpointLocation", target.checkpoint))
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
+def _landed(spark: SparkSession, output: str) -> DataFrame | None:
+    """The landed events with their ``received_day`` and ``batch_id``; None before the first."""
+    return _read_or_none(spark, f"{output}/events")
 
 
-def latest_batch_values(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Per key, the values emitted by the latest batch (replayed batches repeat values)."""
-    row = F.max_by(F.struct(*values), "batch_id").alias("row")
-    return changes.groupBy(*keys).agg(row).select(*keys, *[F.col(f"row.{v}").alias(v) for v in values])
+def _land(spark: SparkSession, feed: str, target: StreamTarget, max_files_per_trigger: int | None,
+          reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Land each new event once; ``reduce`` turns a batch's new events into rows of the results table."""
+    output = target.output
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        day = F.floor(F.unix_micros("received_at") / DAY_MICROS).cast("int")
+        new = batch.dropDuplicates(["event_id"]).withColumn("received_day", day)
+        landed = _landed(session, output)
+        if landed is not None:
+            days = [r["received_day"] for r in new.select("received_day").distinct().collect()]
+            earlier = landed.where((F.col("batch_id") < batch_id) & F.col("received_day").isin(days))
+            new = new.join(earlier.select("event_id"), "event_id", "left_anti")
+        _replace_partitions(new.withColumn("batch_id", F.lit(batch_id)), f"{output}/events", "received_day", "batch_id")
+        landed = _landed(session, output)
+        if reduce and landed is not None:
+            rows = reduce(landed.where(F.col("batch_id") == batch_id).drop("batch_id", "received_day"))
+            _replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), f"{output}/results", "batch_id")
 
-# ---------------------------------------------------------------- landing
-def land_events_stream(events: DataFrame) -> DataFrame:
-    return distinct_events(events)
+    _finish(read_feed(spark, feed, max_files_per_trigger).writeStream.foreachBatch(merge)
+            .option("checkpointLocation", target.checkpoint).trigger(availableNow=True).start())
 
 
+def _results(spark: SparkSession, target: StreamTarget, schema: str) -> DataFrame:
+    found = _read_or_none(spark, f"{target.output}/results")
+    return spark.createDataFrame([], schema) if found is None else found.drop("batch_id")
+
+
+# ---------------------------------------------------------------- landing
 def land_events(spark: SparkSession, feed: str, target: StreamTarget,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Land each event exactly once in a Parquet table; return the table."""
-    _finish(_file_sink(land_events_stream(read_feed(spark, feed, max_files_per_trigger)), target).start())
-    return spark.read.parquet(target.output).select(*RATING_EVENTS.fieldNames())
+    _land(spark, feed, target, max_files_per_trigger)
+    landed = _landed(spark, target.output)
+    return spark.createDataFrame([], RATING_EVENTS) if landed is None else landed.select(*RATING_EVENTS.fieldNames())
 
 
 # ---------------------------------------------------------------- current ratings
@@ -189,35 +204,33 @@ def current_ratings(spark: SparkSession, feed: str, target: StreamTarget,
 
 
 # ---------------------------------------------------------------- running counts
-def genre_counts_stream(events: DataFrame, movies: DataFrame) -> DataFrame:
-    """Running count of rated events per genre label (copies once, re-ratings again)."""
-    catalog = small_side(movies.select("movie_id", "genres"))
-    rated = distinct_events(events).where(F.col("rating").isNotNull())
-    joined = rated.join(catalog, "movie_id", "left")
-    exploded = joined.select(F.explode(genre_labels(F.col("genres"))).alias("genre"))
-    return exploded.groupBy("genre").agg(F.count(F.lit(1)).alias("n"))
-
-
 def genre_counts(spark: SparkSession, feed: str, movies: DataFrame, target: StreamTarget,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    stream = genre_counts_stream(read_feed(spark, feed, max_files_per_trigger), movies)
-    _finish(_batch_sink(stream, target, "update").start())
-    return latest_batch_values(spark.read.parquet(target.output), ["genre"], ["n"])
+    """Running count of rated events per genre label (copies once, re-ratings again)."""
+    catalog = small_side(movies.select("movie_id", "genres"))
 
+    def count(events: DataFrame) -> DataFrame:
+        rated = events.where(F.col("rating").isNotNull()).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
+        labels = rated.join(catalog, "movie_id", "left").select(F.explode(genre_labels(F.col("genres"))).alias("genre"), "n")
+        return labels.groupBy("genre").agg(F.sum("n").alias("n"))
 
-def movie_stats_stream(events: DataFrame) -> DataFrame:
-    """Running per-movie rating count, mean rating and withdrawals."""
-    return distinct_events(events).groupBy("movie_id").agg(
-        F.count("rating").alias("n_ratings"), F.avg("rating").alias("mean_rating"),
-        F.count_if(F.col("rating").isNull()).alias("n_withdrawn"))
+    _land(spark, feed, target, max_files_per_trigger, count)
+    return _results(spark, target, "genre string, n bigint").groupBy("genre").agg(F.sum("n").alias("n"))
 
 
 def movie_stats(spark: SparkSession, feed: str, target: StreamTarget,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    stream = movie_stats_stream(read_feed(spark, feed, max_files_per_trigger))
-    _finish(_batch_sink(stream, target, "update").start())
-    return latest_batch_values(spark.read.parquet(target.output), ["movie_id"],
-                               ["n_ratings", "mean_rating", "n_withdrawn"])
+    """Running per-movie rating count, mean rating and withdrawals."""
+    def count(events: DataFrame) -> DataFrame:
+        return events.groupBy("movie_id").agg(
+            F.count("rating").alias("n"), F.sum("rating").alias("total"),
+            F.count_if(F.col("rating").isNull()).alias("withdrawn"))
+
+    _land(spark, feed, target, max_files_per_trigger, count)
+    parts = _results(spark, target, "movie_id bigint, n bigint, total double, withdrawn bigint")
+    return parts.groupBy("movie_id").agg(
+        F.sum("n").alias("n_ratings"), F.try_divide(F.sum("total"), F.sum("n")).alias("mean_rating"),
+        F.sum("withdrawn").alias("n_withdrawn"))
 
 
 # ---------------------------------------------------------------- event-time windows
@@ -249,16 +262,16 @@ def hourly_counts(spark: SparkSession, feed: str, target: StreamTarget,
     return final.unionByName(open_windows(spark, target.checkpoint))
 
 
-def late_events_stream(events: DataFrame) -> DataFrame:
+def late_events(spark: SparkSession, feed: str, target: StreamTarget,
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Events received more than ten minutes after they happened, with the delay in seconds."""
     micros = F.unix_micros("received_at") - F.unix_micros("rated_at")
-    delay = F.floor(micros / 1_000_000).cast("bigint")
-    return (distinct_events(events).where(micros > LATE_SECONDS * 1_000_000)
-            .withColumn("delay_seconds", delay)
-            .select("event_id", "movie_id", "rated_at", "received_at", "delay_seconds"))
 
+    def late(events: DataFrame) -> DataFrame:
+        return (events.where(micros > LATE_SECONDS * 1_000_000)
+                .withColumn("delay_seconds", F.floor(micros / 1_000_000).cast("bigint"))
+                .select("event_id", "movie_id", "rated_at", "received_at", "delay_seconds"))
 
-def late_events(spark: SparkSession, feed: str, target: StreamTarget,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    _finish(_file_sink(late_events_stream(read_feed(spark, feed, max_files_per_trigger)), target).start())
-    return spark.read.parquet(target.output)
+    _land(spark, feed, target, max_files_per_trigger, late)
+    return _results(spark, target, "event_id bigint, movie_id bigint, rated_at timestamp, received_at timestamp, "
+                                   "delay_seconds bigint")
