@@ -1,4 +1,4 @@
-"""Add columns computed from a text column, batch by batch, keeping all other columns."""
+"""Add columns computed from a text column batch by batch, and draw bounded samples of documents."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 Compute = Callable[[pa.RecordBatch], dict[str, pa.Array]]
@@ -31,3 +32,13 @@ def add_columns(df: DataFrame, added: str, start: Callable[[], Compute]) -> Data
         pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, T.StructType(kept + list(new)))
+
+
+def sample_documents(df: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows with a ``doc_id``, the same ones each time.
+
+    Ids are chosen before any text is read, so tasks send only the chosen texts.
+    """
+    place = F.xxhash64("doc_id")
+    chosen = df.where("doc_id is not null").select("doc_id").orderBy(place, "doc_id").limit(limit).distinct()
+    return df.join(F.broadcast(chosen), "doc_id", "left_semi").orderBy(place, "doc_id").limit(limit)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import add_columns
+from halfstar.llm.batches import add_columns, sample_documents
 from halfstar.llm.words import text_buffer
 
 WINDOW, HIDDEN = 64, 8
@@ -140,15 +140,14 @@ def train(texts: list[str], languages: list[str], steps: int = 160, lanes: int =
 
 
 def fit_language_model(documents: DataFrame, limit: int = SAMPLE_ROWS) -> LanguageModel | None:
-    """Train on at most ``limit`` documents of each language, chosen by a hash of ``doc_id``.
+    """Train on at most ``limit`` documents, chosen by a hash of ``doc_id``.
 
-    Rows with a null ``text`` or ``lang`` teach nothing; without any others
+    Rows with a null ``doc_id``, ``text`` or ``lang`` teach nothing; without any others
     there is no model. Only the first ``SAMPLE_CHARS`` characters of a
     training text are used.
     """
-    usable = documents.where("text <> '' and lang is not null").select(
-        "lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), F.xxhash64("doc_id", "lang").alias("place"))
-    rows = usable.orderBy("place").limit(limit).collect()
+    usable = documents.where("text <> '' and lang is not null").select("doc_id", "lang", "text")
+    rows = sample_documents(usable, limit).select("lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("text")).collect()
     return train([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else None
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import add_columns
+from halfstar.llm.batches import add_columns, sample_documents
 from halfstar.llm.linear import BUCKETS, Bags, LinearModel, Sample
 from halfstar.llm.words import ALPHANUMERIC, NOT_SPACE, hash_words, text_buffer
 
@@ -98,10 +98,6 @@ def byte_features(column: pa.Array) -> Bags:
     return Bags(pairs % BUCKETS, offsets)
 
 
-def _pattern() -> "F.Column":
-    return F.array(*[F.col(h) for h in HEURISTICS])
-
-
 def label_votes(documents: DataFrame) -> DataFrame:
     """``documents`` with one int column per heuristic: 1 good, 0 bad, 2 no vote."""
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
@@ -111,20 +107,20 @@ def label_votes(documents: DataFrame) -> DataFrame:
     return add_columns(documents, ", ".join(f"{h} int" for h in HEURISTICS), lambda: compute)
 
 
-def fit_quality(voted: DataFrame, limit: int = SAMPLE_ROWS) -> tuple[dict[tuple[int, ...], float], LinearModel]:
-    """The posterior of each vote pattern, from all rows of ``voted``, and the linear scorer.
+def fit_quality(documents: DataFrame, limit: int = SAMPLE_ROWS) -> tuple[dict[tuple[int, ...], float], LinearModel]:
+    """The posterior of each vote pattern, from all documents, and the linear scorer.
 
     The scorer is trained on at most ``limit`` texts, chosen by a hash of
     ``doc_id``, and on their first ``SAMPLE_CHARS`` characters.
     """
-    counted = voted.groupBy(*HEURISTICS).agg(F.count("*").alias("n")).collect()
+    counted = label_votes(documents).groupBy(*HEURISTICS).agg(F.count("*").alias("n")).collect()
     if not counted:
         return {}, LinearModel(np.zeros(BUCKETS), np.zeros(0), 0.0)
     patterns = np.array([[r[h] for h in HEURISTICS] for r in counted])
     posterior = estimate_posteriors(patterns, np.array([r["n"] for r in counted], float))
     by_pattern = {tuple(p): float(q) for p, q in zip(patterns.tolist(), posterior)}
-    rows = voted.where("text is not null").select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), _pattern().alias("votes"),
-                                                  F.xxhash64("doc_id").alias("place")).orderBy("place").limit(limit).collect()
+    sampled = label_votes(sample_documents(documents.where("text is not null"), limit))
+    rows = sampled.select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), F.array(*HEURISTICS).alias("votes")).collect()
     target = np.array([by_pattern[tuple(r["votes"])] for r in rows])
     sample = Sample([r["text"] for r in rows], byte_features)
     return by_pattern, sample.fit(target, np.ones(len(rows), bool), np.zeros((len(rows), 0)))
@@ -137,7 +133,7 @@ def score_quality(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
     linear scorer's probability. A null text or one without words has quality
     0. Columns of these names are replaced, all others are kept.
     """
-    by_pattern, model = fit_quality(label_votes(documents.select("doc_id", "text")))
+    by_pattern, model = fit_quality(documents.select("doc_id", "text"))
     shared = documents.sparkSession.sparkContext.broadcast((by_pattern, model))
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
