@@ -5,17 +5,74 @@ smallest node around it (large star), then its smaller neighbours to the
 smallest of them (small star), until each component is a star around its
 smallest id. Each step is one partial-aggregated minimum and one join on
 plain columns, so a node with very many links is reduced map-side and its
-join partition can be split at run time. Every step is written to the shared
-work folder, which cuts lineage and survives lost executors.
+join partition can be split at run time. Before each step every task merges
+the edges it reads by itself, which leaves few edges and few steps. Every step
+is written to the shared work folder, which cuts lineage and survives lost
+executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.workspace import Workspace
 
+# Edges a task holds at once; more are merged part by part.
+HELD_EDGES = 1 << 20
+
+
+def local_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The components of edges (a, b) as stars: each node with the smallest one it is connected to."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[:len(a)], ends[len(a):]
+    label = np.arange(len(nodes))
+    while True:
+        low = np.minimum(label[a], label[b])
+        new = label.copy()
+        for end in (a, b, label[a], label[b]):
+            np.minimum.at(new, end, low)
+        new = new[new]
+        if np.array_equal(new, label):
+            break
+        label = new
+    outer = label != np.arange(len(nodes))
+    return nodes[outer], nodes[label[outer]]
+
+
+def _merge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer edges that connect the same nodes as the task's own."""
+    held, count = [], 0
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        return local_stars(*(np.concatenate(side) for side in zip(*held)))
+
+    def batch_of(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    for batch in batches:
+        held.append(tuple(batch.column(c).to_numpy(zero_copy_only=False) for c in ("a", "b")))
+        count += len(batch)
+        if count >= HELD_EDGES:
+            stars = merged()
+            held, count = [stars], len(stars[0])
+            if 2 * count > HELD_EDGES:
+                yield batch_of(*stars)
+                held, count = [], 0
+    if held:
+        yield batch_of(*merged())
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour at most, and none if it is one itself."""
+    lows = edges.select(F.col("a").alias("node"), "b").union(edges.select(F.col("b").alias("node"), "b"))
+    unsettled = lows.groupBy("node").agg(F.min("b").alias("low"), F.max("b").alias("high")).where("low < high")
+    return unsettled.agg(F.count("*")).first()[0] == 0
+
 
 def _stars(workspace: Workspace, edges: DataFrame, name: str, large: bool) -> DataFrame:
     """Relink ``edges`` (a > b): larger neighbours (``large``) or smaller ones move to the minimum."""
@@ -42,16 +99,12 @@ def connected_components(workspace: Workspace, edges: DataFrame, name: str) -> D
     Nodes that are the smallest of their component are included. Edges may
     repeat, point either way or be loops; rows with a null end are skipped.
     """
-    current = workspace.save(
-        edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-        f"{name}-edges")
-    before, step = None, 0
-    while True:
-        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or state[0] == 0:
-            break
-        before, step = state, step + 1
+    ends = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    current, step = workspace.save(ends.mapInArrow(_merge_edges, ends.schema), f"{name}-merged-0"), 0
+    while not _all_stars(current):
+        step += 1
         current = _stars(workspace, current, f"{name}-large-{step}", large=True)
         current = _stars(workspace, current, f"{name}-small-{step}", large=False)
+        current = workspace.save(current.mapInArrow(_merge_edges, current.schema), f"{name}-merged-{step}")
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+        current.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
