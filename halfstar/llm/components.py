@@ -5,9 +5,10 @@ smallest node around it (large star), then its smaller neighbours to the
 smallest of them (small star), until each component is a star around its
 smallest id. Each step is one partial-aggregated minimum and one join on
 plain columns, so a node with very many links is reduced map-side and its
-join partition can be split at run time. Before each step every task merges
-the edges it reads by itself, which leaves few edges and few steps. Every step
-is written to the shared work folder, which cuts lineage and survives lost
+join partition can be split at run time. Before each step the edges are dealt
+to tasks of bounded size, which merge theirs by themselves; that leaves few
+edges, few steps, and none once a single task can hold the rest. Every step is
+written to the shared work folder, which cuts lineage and survives lost
 executors.
 """
 
@@ -100,11 +101,14 @@ def connected_components(workspace: Workspace, edges: DataFrame, name: str) -> D
     repeat, point either way or be loops; rows with a null end are skipped.
     """
     ends = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    current, step = workspace.save(ends.mapInArrow(_merge_edges, ends.schema), f"{name}-merged-0"), 0
-    while not _all_stars(current):
+    current, step = workspace.save(ends.mapInArrow(_merge_edges, ends.schema), f"{name}-merged"), 0
+    while True:
+        tasks = max(1, -(-current.count() // HELD_EDGES))
+        current = workspace.save(current.coalesce(tasks).mapInArrow(_merge_edges, current.schema), f"{name}-merged-{step}")
+        if tasks == 1 or _all_stars(current):
+            break
         step += 1
         current = _stars(workspace, current, f"{name}-large-{step}", large=True)
         current = _stars(workspace, current, f"{name}-small-{step}", large=False)
-        current = workspace.save(current.mapInArrow(_merge_edges, current.schema), f"{name}-merged-{step}")
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         current.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from halfstar.llm import components
 from halfstar.workspace import Workspace
@@ -27,7 +28,10 @@ def searched(edges):
     return out
 
 
-def test_chains_hubs_loops_and_repeats(spark):
+@pytest.mark.parametrize("held", [100, 1 << 20])
+def test_chains_hubs_loops_and_repeats(spark, monkeypatch, held):
+    """With few edges a task, star steps join what the tasks merge; else one task merges all."""
+    monkeypatch.setattr(components, "HELD_EDGES", held)
     random.seed(9)
     chain = list(range(0, 400, 2))
     random.shuffle(chain)
