@@ -12,6 +12,13 @@ from pyspark.sql import types as T
 Compute = Callable[[pa.RecordBatch], dict[str, pa.Array]]
 
 
+def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches``, returning freed Arrow memory to the system after each, since workers live on between tasks."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def add_columns(df: DataFrame, added: str, start: Callable[[], Compute]) -> DataFrame:
     """``df`` with the columns of the DDL schema ``added``, replacing any of the same name.
 
@@ -24,12 +31,11 @@ def add_columns(df: DataFrame, added: str, start: Callable[[], Compute]) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        for batch in batches:
+        for batch in one_by_one(batches):
             columns = compute(batch)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(f.name) for f in kept] + [columns[f.name] for f in new],
                 names=[f.name for f in kept] + new.names)
-        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, T.StructType(kept + list(new)))
 

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import add_columns
+from halfstar.llm.batches import add_columns, one_by_one
 from halfstar.llm.words import WHITE_SPACE
 from halfstar.workspace import Workspace
 
@@ -64,7 +64,7 @@ def _filter_parts(min_chars: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests: list[bytes] = []
-        for batch in batches:
+        for batch in one_by_one(batches):
             for text in batch.column("text"):
                 digests.extend(_line_digests(text.as_py(), min_chars))
                 if len(digests) * PROBES >= BUFFERED_POSITIONS:
@@ -109,7 +109,7 @@ def _suspects(twice_seen, min_chars: int):
     """(line, doc_id) of each line whose bits are all twice-seen, once per document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.frombuffer(twice_seen.value, np.uint8)
-        for batch in batches:
+        for batch in one_by_one(batches):
             lines, ids = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 found = list(_line_digests(text.as_py(), min_chars))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from halfstar.llm.batches import one_by_one
 from halfstar.llm.tokens import text_tokenizer
 from halfstar.workspace import Workspace
 
@@ -30,7 +31,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 def _pieces(tokenizer: str, end_id: int, limit: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = text_tokenizer(tokenizer)
-        for batch in batches:
+        for batch in one_by_one(batches):
             for low in range(0, len(batch), 512):
                 part = batch.slice(low, 512)
                 ids, bounds = tokens.encode(part.column("text"))

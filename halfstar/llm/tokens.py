@@ -20,6 +20,8 @@ from halfstar.llm.words import WHITE_SPACE, hash_words, text_buffer
 SLOTS = 1 << 21
 # Token ids a worker keeps; at 4 bytes each 32 MB.
 KEPT_IDS = 8_000_000
+# An encoding holds far more than its ids, so only so many exist at a time.
+ENCODED_AT_ONCE = 4096
 _ANY_BYTE = np.ones(256, dtype=bool)
 _SPACE = np.array([b in WHITE_SPACE for b in range(256)])
 _LETTER = np.array([chr(b).isalpha() and b < 0x80 for b in range(256)])
@@ -43,7 +45,8 @@ class TextTokenizer:
         self.used = 0
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [e.ids for low in range(0, len(texts), ENCODED_AT_ONCE)
+                for e in self.tokenizer.encode_batch_fast(texts[low:low + ENCODED_AT_ONCE], add_special_tokens=False)]
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """First byte of each piece; every non-empty text begins one."""
