@@ -6,7 +6,9 @@ the gaps that varied leaves one of the right size for most pieces to come, so
 few sequences stay unfilled. Pieces are dealt into groups of bounded size and
 each group is packed by one task, longest first. Sequences that a group leaves
 well short of full are taken apart and packed again across groups, until one
-group holds all that is left.
+group holds all that is left. Some lengths never fill a sequence: pieces just
+over half its size, for example, fit only one to a sequence. So if too many
+pieces would be left, sequences more than half full stay as they are.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from halfstar.llm.tokens import text_tokenizer
 from halfstar.workspace import Workspace
 
 GROUP_PIECES = 8192
+# A round leaves at most this share of its pieces for the next, so that the rounds end.
+MOST_LEFT = 0.75
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -84,8 +88,8 @@ def place_pieces(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     return sequences, offsets
 
 
-def _pack_group(first_id: int, group_pieces: int, capacity: int, final: bool):
-    """Pack one group; pieces of sequences under seven eighths full stay unsettled unless ``final``."""
+def _pack_group(first_id: int, group_pieces: int, capacity: int):
+    """Pack one group; ``packing_fill`` is the number of ids in a piece's sequence."""
     def pack(rows: pa.Table) -> pa.Table:
         lengths = rows["length"].to_numpy()
         order = np.argsort(-lengths, kind="stable")
@@ -95,7 +99,7 @@ def _pack_group(first_id: int, group_pieces: int, capacity: int, final: bool):
         first = first_id + rows["packing_group"][0].as_py() * 4 * group_pieces
         return (rows.drop_columns("packing_group").append_column("sequence_id", pa.array(first + sequence))
                 .append_column("offset", pa.array(offset))
-                .append_column("settled", pa.array(final | (filled * 8 >= capacity * 7))))
+                .append_column("packing_fill", pa.array(filled.astype(np.int64))))
     return pack
 
 
@@ -107,20 +111,23 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 4096, group_pieces: int = G
     replaced. Pass narrow rows: they are shuffled once, and a few once more.
     """
     workspace = Workspace(pieces.sparkSession)
-    kept = [f for f in pieces.schema if f.name.lower() not in ("sequence_id", "offset", "packing_group")]
-    schema = T.StructType([*kept, *T.StructType.fromDDL("sequence_id long, offset long, settled boolean")])
+    kept = [f for f in pieces.schema if f.name.lower() not in ("sequence_id", "offset", "packing_fill", "packing_group")]
+    schema = T.StructType([*kept, *T.StructType.fromDDL("sequence_id long, offset long, packing_fill long")])
     waiting = workspace.save(pieces.select(*[f.name for f in kept]), "pieces")
-    used, done = 0, []
+    used, done, count = 0, [], waiting.count()
     while True:
-        groups = -(-waiting.count() // group_pieces)
-        final = groups <= 1
-        dealt = waiting.withColumn("packing_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(max(groups, 1))))
-        packed = workspace.save(dealt.groupBy("packing_group").applyInArrow(_pack_group(used, group_pieces, max_tokens, final), schema), f"packed-{len(done)}")
-        done.append(packed.where("settled").drop("settled"))
-        if final:
+        groups = max(-(-count // group_pieces), 1)
+        dealt = waiting.withColumn("packing_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
+        packed = workspace.save(dealt.groupBy("packing_group").applyInArrow(_pack_group(used, group_pieces, max_tokens), schema), f"packed-{len(done)}")
+        for enough in (-(-max_tokens * 7 // 8), max_tokens // 2 + 1, 0) if groups > 1 else (0,):
+            left = packed.where(F.col("packing_fill") < enough).count()
+            if left <= MOST_LEFT * count:
+                break
+        done.append(packed.where(F.col("packing_fill") >= enough).drop("packing_fill"))
+        if not left:
             break
-        used += groups * 4 * group_pieces
-        waiting = workspace.save(packed.where("not settled").drop("sequence_id", "offset", "settled"), f"waiting-{len(done)}")
+        used, count = used + groups * 4 * group_pieces, left
+        waiting = workspace.save(packed.where(F.col("packing_fill") < enough).drop("sequence_id", "offset", "packing_fill"), f"waiting-{len(done)}")
     placed = done[0]
     for more in done[1:]:
         placed = placed.unionByName(more)

@@ -97,3 +97,11 @@ def test_packing_in_many_groups_and_sequences_of_ids(spark, documents):
     for s in sequences:
         assert bytes(s["ids"]) == b"".join(joined[p["doc_id"], p["piece"]] for p in s["pieces"])
     assert pack_pieces(token_pieces(documents([]), path)).count() == 0
+
+
+@pytest.mark.parametrize("length, fitting", [(300, 1), (200, 2)])
+def test_packing_pieces_that_never_fill_a_sequence(spark, length, fitting):
+    pieces = spark.range(1000).selectExpr("id AS doc_id", "0 AS piece", "0L AS start", f"{length}L AS length")
+    found = pack_pieces(pieces, 512, group_pieces=100).collect()
+    assert sorted(r["doc_id"] for r in found) == list(range(1000))
+    assert check_places(found, 512) <= 1000 / fitting + 20
