@@ -51,13 +51,15 @@ def word_features(column: pa.Array) -> Bags:
 
 @dataclass
 class Chain:
-    """One model per category, in order."""
+    """One model per category, in order; without models, all probabilities are 0."""
 
     categories: list[str]
     models: list[LinearModel]
 
     def probabilities(self, bags: Bags) -> np.ndarray:
         """One row per text and one column per category."""
+        if not self.models:
+            return np.zeros((len(bags.bounds) - 1, len(self.categories)))
         known = np.zeros((len(bags.bounds) - 1, 0))
         for model in self.models:
             known = np.column_stack([known, model.probability(bags, known)])
@@ -65,7 +67,12 @@ class Chain:
 
 
 def fit_chain(texts: list[str], labels: np.ndarray, categories: list[str], folds: int = FOLDS) -> Chain:
-    """Train the chain on ``texts`` and 0/1 ``labels``, one column per category."""
+    """Train the chain on ``texts`` and 0/1 ``labels``, one column per category.
+
+    Without texts the chain has no models and so rejects nothing.
+    """
+    if not texts:
+        return Chain(categories, [])
     sample, fold = Sample(texts, word_features), np.arange(len(texts)) % folds
     known, models, everything = np.zeros((len(texts), 0)), [], np.ones(len(texts), bool)
     for target in labels.T.astype(float):

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from halfstar.llm import language, quality, queries, toxicity
 
 ODD_TEXTS = [None, "", " \n", "123 456", "word", "é" * 50_000, "same text", "same text"]
@@ -25,6 +26,16 @@ def test_toxicity_of_unseen_documents(spark, sf1):
     assert (p[labels[n:, 2] == 1, 2] >= 0.5).mean() > 0.85
 
 
+@pytest.mark.parametrize("labels", ["id < 0", "id < 9"])
+def test_toxicity_without_usable_labels_rejects_nothing(spark, documents, tmp_path, labels):
+    """Labels are absent, or all null."""
+    df = documents(["some words", "other words", None])
+    df.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(9).where(labels).selectExpr("id AS doc_id", "CAST(null AS long) AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, df, str(tmp_path)).count() == 3
+    assert {(r["p_toxic"], r["toxic"]) for r in queries.toxicity_scores(spark, str(tmp_path)).collect()} == {(0.0, False)}
+
+
 def test_quality_follows_labels_it_never_saw(spark, sf1):
     scored = quality.score_quality(spark.read.parquet(f"{sf1}/documents.parquet").select("doc_id", "text"))
     rows = scored.join(spark.read.parquet(f"{sf1}/labels.parquet").withColumnRenamed("quality", "label"), "doc_id").collect()
