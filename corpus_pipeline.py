@@ -10,6 +10,7 @@ and reads it again for the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.llm import queries
 from halfstar.llm.decontamination import remove_contamination
@@ -29,9 +30,22 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
-    groups = Workspace(spark).save(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "duplicates")
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each near-duplicate group, the one with the smallest ``doc_id``.
+
+    Each row is compared as a document of its own, so of rows that repeat a
+    ``doc_id`` or have none, copies go too. Rows without words are copies if
+    they share their ``doc_id``.
+    """
+    workspace = Workspace(spark)
+    rows = workspace.save(docs.withColumn("row_id", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_id")
+    members = workspace.save(rows.select("row_id", "doc_id").join(groups, "row_id"), "members")
+    has_words = F.col("n_shingles") > 0
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_id"))
+    kept = members.groupBy(F.when(has_words, F.col("component_id")).alias("group"), F.when(~has_words, F.col("doc_id")).alias("wordless")) \
+        .agg(first.alias("first")).select("first.row_id")
+    dropped = workspace.save(members.join(kept, "row_id", "left_anti").select("row_id"), "duplicates")
+    return rows.join(dropped, "row_id", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,3 +9,13 @@ def test_pipeline_on_odd_tables(spark, odd):
     kept = packed.select("doc_id").distinct().count()
     assert 0.6 * documents.count() < kept < documents.count()
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 4096").isEmpty()
+
+
+def test_near_dedup_of_repeated_rows_and_rows_without_id(spark, documents):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(40)) for name in ("a", "b", "c"))
+    df = documents([(2, first), (2, first), (1, first), (None, first), (3, second), (3, second), (3, third), (None, "no id"),
+                    (None, "no id"), (None, "other"), (4, None), (4, None), (5, None)]).coalesce(1)
+    kept = corpus_pipeline.drop_near_duplicates(spark, df, "")
+    assert kept.columns == df.columns
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [
+        (1, first), (3, second), (3, third), (None, "no id"), (None, "other"), (4, None), (5, None)]))
