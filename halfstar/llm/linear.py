@@ -62,34 +62,71 @@ class Sample:
     def probability(self, model: LinearModel, dense: np.ndarray) -> np.ndarray:
         return model.squash(np.bincount(self.texts, self.values * model.weights[self.features], self.n), dense)
 
-    def fit(self, target: np.ndarray, rows: np.ndarray, dense: np.ndarray, keep: int = 100,
-            steps: int = 60, l2: float = 1e-3) -> LinearModel:
+    def fit(self, target: np.ndarray, rows: np.ndarray, dense: np.ndarray, min_texts: int = 3,
+            l2: float = 0.1, dense_l2: float = 1e-3) -> LinearModel:
         """Logistic regression on the texts marked in ``rows``; ``target`` may be probabilities.
 
-        Only the ``keep`` features that tell the classes apart best get a weight.
+        Every feature that at least ``min_texts`` of them hold gets a weight.
+        The better a feature alone tells the classes apart, the less the
+        penalty ``l2`` holds its weight back, so rare words that mark a class
+        count and the many that say nothing stay near 0.
         """
-        used = rows[self.texts]
+        used, n = rows[self.texts], max(rows.sum(), 1)
         texts, features, values = self.texts[used], self.features[used], self.values[used]
         share = np.average(target[rows]) if rows.any() else 0.0
         apart = np.bincount(features, values * (target[texts] - share), BUCKETS)
-        spread = np.sqrt(np.bincount(features, values ** 2, BUCKETS) * max(share * (1 - share), 1e-9)) + 0.1
-        best = np.argsort(-np.abs(apart / spread), kind="stable")[:keep]
+        squares = np.bincount(features, values ** 2, BUCKETS)
+        known = np.flatnonzero(np.bincount(features, minlength=BUCKETS) >= min_texts)
         column = np.full(BUCKETS, -1)
-        column[best] = np.arange(len(best))
+        column[known] = np.arange(len(known))
         used = column[features] >= 0
-        texts, columns, values = texts[used], column[features[used]], values[used]
-        scale = np.sqrt(np.bincount(columns, values ** 2, len(best)) / max(rows.sum(), 1)) + 1e-6
-        values = values / scale[columns]
-
-        weights = np.zeros(len(best) + dense.shape[1] + 1)
-        mean, square, weight = np.zeros_like(weights), np.zeros_like(weights), rows / max(rows.sum(), 1)
-        for step in range(1, steps + 1):
-            z = np.bincount(texts, values * weights[columns], self.n) + dense @ weights[len(best):-1] + weights[-1]
-            error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - target) * weight
-            slope = np.concatenate([np.bincount(columns, values * error[texts], len(best)), error @ dense, [error.sum()]])
-            slope[:-1] += l2 * weights[:-1]
-            mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
-            weights -= 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
+        texts, columns = texts[used], column[features[used]]
+        evidence = np.abs(apart) / (np.sqrt(squares * max(share * (1 - share), 1e-9)) + 0.1)
+        scale = evidence[known] / (np.sqrt(squares[known] / n) + 1e-6)
+        values = values[used] * scale[columns]
+
+        def score(w: np.ndarray) -> np.ndarray:
+            return np.bincount(texts, values * w[columns], self.n) + dense @ w[len(known):-1] + w[-1]
+
+        def slope(errors: np.ndarray) -> np.ndarray:
+            return np.concatenate([np.bincount(columns, values * errors[texts], len(known)), errors @ dense, [errors.sum()]])
+
+        penalty = np.concatenate([np.full(len(known), l2), np.full(dense.shape[1], dense_l2), [0.0]])
+        weights = _newton(score, slope, target, rows / n, penalty)
         full = np.zeros(BUCKETS)
-        full[best] = weights[:len(best)] / scale
-        return LinearModel(full, weights[len(best):-1], float(weights[-1]))
+        full[known] = weights[:len(known)] * scale
+        return LinearModel(full, weights[len(known):-1], float(weights[-1]))
+
+
+def _newton(score: Callable[[np.ndarray], np.ndarray], slope: Callable[[np.ndarray], np.ndarray], target: np.ndarray,
+            share: np.ndarray, penalty: np.ndarray, steps: int = 8, inner: int = 12) -> np.ndarray:
+    """Weights of least penalized log loss, by Newton steps that conjugate gradients solve roughly.
+
+    ``share`` is each text's part of the loss, ``slope`` the transpose of ``score``.
+    """
+    def loss(w: np.ndarray, z: np.ndarray) -> float:
+        return share @ (np.logaddexp(0, z) - target * z) + penalty @ w ** 2 / 2
+
+    weights = np.zeros(len(penalty))
+    scores = score(weights)
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
+        curve = (p * (1 - p) + 1e-6) * share
+        rest = -slope((p - target) * share) - penalty * weights
+        step, way, size = np.zeros_like(weights), rest.copy(), rest @ rest
+        enough = max(size * 1e-2, 1e-12)
+        for _ in range(inner):
+            if size <= enough:
+                break
+            bent = slope(curve * score(way)) + penalty * way
+            length = size / (way @ bent)
+            step, rest = step + length * way, rest - length * bent
+            size, before = rest @ rest, size
+            way = rest + size / before * way
+        change, now = score(step), loss(weights, scores)
+        while loss(weights + step, scores + change) > now and np.abs(step).max() > 1e-6:
+            step, change = step / 2, change / 2
+        weights, scores = weights + step, scores + change
+        if now - loss(weights, scores) < 1e-5:
+            break
+    return weights

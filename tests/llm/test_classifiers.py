@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from halfstar.llm import language, quality, queries, toxicity
+from halfstar.llm.linear import Sample
 
 ODD_TEXTS = [None, "", " \n", "123 456", "word", "é" * 50_000, "same text", "same text"]
 
@@ -36,6 +37,17 @@ def test_toxicity_without_usable_labels_rejects_nothing(spark, documents, tmp_pa
     assert {(r["p_toxic"], r["toxic"]) for r in queries.toxicity_scores(spark, str(tmp_path)).collect()} == {(0.0, False)}
 
 
+def test_many_rare_words_each_count():
+    """Made-up texts: three of 200 marking words, each in few texts, make a text belong to the class."""
+    rng = np.random.default_rng(2)
+    target = (rng.random(6000) < 0.2).astype(float)
+    texts = [" ".join([f"{n}x" for n in rng.integers(0, 2000, 40)] + [f"{n}mark" for n in rng.integers(0, 200, 3)] * int(t)) for t in target]
+    sample, train, none = Sample(texts, toxicity.word_features), np.arange(6000) < 4000, np.zeros((6000, 0))
+    found = sample.probability(sample.fit(target, train, none), none)[~train] >= 0.5
+    assert found[target[~train] == 1].mean() > 0.9
+    assert found[target[~train] == 0].mean() < 0.02
+
+
 def test_quality_follows_labels_it_never_saw(spark, sf1):
     scored = quality.score_quality(spark.read.parquet(f"{sf1}/documents.parquet").select("doc_id", "text"))
     rows = scored.join(spark.read.parquet(f"{sf1}/labels.parquet").withColumnRenamed("quality", "label"), "doc_id").collect()
