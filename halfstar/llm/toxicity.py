@@ -5,6 +5,10 @@ words and word beginnings. Each later model also sees the probabilities of the
 earlier categories. For training those are out-of-fold predictions, made by
 models that have not seen the document, so a later model learns how far to
 trust them.
+
+The categories before the last, insult and contempt, hold for English only:
+their training labels come from lists of English words. The last category and
+the verdict are trained on the given toxic flag, in every language.
 """
 
 from __future__ import annotations
