@@ -13,7 +13,9 @@ from halfstar.llm import (
     language,
     line_dedup,
     near_duplicates,
+    periodic_runs,
     quality,
+    repeated_passages,
     toxicity,
     url_rules,
 )
@@ -107,3 +109,22 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten largest inner products of every hundredth vector with all others."""
     vectors = read(spark, folder, "embeddings", "vec_id", "embedding")
     return inner_products.largest_inner_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def periodic_run_summary(documents: DataFrame) -> DataFrame:
+    """Per document its number of periodic runs, the longest of them, and digests of all runs and of the text without them."""
+    found = periodic_runs.collapse_periodic_runs(documents.select("doc_id", "text"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.shorter")).alias("period"),
+        F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document how many words lie in passages of 50 words that an earlier document holds, and the digest of the rest."""
+    kept = repeated_passages.remove_repeated_passages(read(spark, folder, "documents", "doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
