@@ -5,8 +5,8 @@ window would be several times the text, so windows are first counted in
 stretches: each window has an anchor, the smallest hash of the short word runs
 inside it, and neighbouring windows mostly share theirs. Equal windows have equal
 anchors, so only stretches whose anchor occurs in several documents matter.
-If an earlier document holds an equal stretch, all its windows are repeats. The windows
-of the rest, one stretch of each kind, are counted one by one. Repeated windows of
+If an earlier document holds an equal stretch, all its windows are repeats. Where
+stretches of one anchor differ, the windows of one stretch of each kind are counted one by one. Repeated windows of
 a document are merged into intervals, whose words go.
 
 Only the smallest ``doc_id`` of a stretch or window is kept while counting, so a
@@ -131,15 +131,17 @@ def remove_repeated_passages(documents: DataFrame, size: int = 50) -> DataFrame:
     interval = F.struct("start", "n")
 
     stretches = workspace.save(texts.mapInArrow(_stretches(size), row), "stretches")
-    anchors = workspace.save(stretches.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                                                             F.count("*").alias("copies"))
-                             .where("low < high").select("anchor", "copies"), "anchors")
+    anchors = stretches.groupBy("anchor").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("copies"),
+        (F.min("digest") < F.max("digest")).alias("varied"))
+    anchors = workspace.save(anchors.where("low < high").drop("low", "high"), "anchors")
     shared = workspace.save(join_counted(stretches, anchors, ["anchor"], "copies"), "shared-stretches")
     whole, first = _repeats(workspace, shared, ["anchor", "digest"], "stretch-kinds")
-    listed = workspace.save(first.groupBy(*ids).agg(F.collect_list(interval).alias("stretches")), "listed")
+    # Where all stretches of an anchor are equal, no single window can tell more.
+    listed = workspace.save(first.where("varied").groupBy(*ids).agg(F.collect_list(interval).alias("stretches")), "listed")
     single = workspace.save(texts.join(listed, ids).mapInArrow(_single_windows(size), row), "windows")
     repeated, _ = _repeats(workspace, single, ["anchor", "digest"], "window-kinds")
-    removals = workspace.save(whole.union(repeated).groupBy(*ids).agg(F.collect_list(interval).alias("repeated_windows")), "removals")
+    removals = workspace.save(whole.drop("varied").unionByName(repeated).groupBy(*ids).agg(F.collect_list(interval).alias("repeated_windows")), "removals")
 
     kept = [c for c in documents.columns if c.lower() not in (*ADDED, "repeated_windows", "text_hash")]
     marked = documents.select(*kept, F.xxhash64("text").alias("text_hash")).join(removals.hint("merge"), ids, "left")
