@@ -22,8 +22,8 @@ def ts_in_range(ts):
     return (ts > 0) & (ts < MAX_TS)
 
 
-def validate_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Invalid history rows with the first ``reason`` that applies.
+def checked_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """History rows with the first ``reason`` that makes them invalid, or null.
 
     Reasons, in order: rating_null, rating_scale, ts_null, ts_range, orphan.
     """
@@ -35,8 +35,17 @@ def validate_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
               .when(ts.isNull(), "ts_null")
               .when(~ts_in_range(ts), "ts_range")
               .when(~F.col("_known"), "orphan"))
-    return (flagged.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select(*RATING_COLUMNS, "reason"))
+    return flagged.select(*RATING_COLUMNS, reason.alias("reason"))
+
+
+def validate_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Invalid history rows with their ``reason``."""
+    return checked_ratings(ratings, movies).where(F.col("reason").isNotNull())
+
+
+def valid_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """The history rows that break no rule."""
+    return checked_ratings(ratings, movies).where(F.col("reason").isNull()).drop("reason")
 
 
 FEED_COLUMNS = ["event_id", "user_id", "movie_id", "rating", "rated_at", "received_at"]

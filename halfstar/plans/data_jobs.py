@@ -9,6 +9,7 @@ from halfstar.operators import ingest, prepare, profile, quality
 from halfstar.operators.partitioning import spread
 from halfstar.plans.common import rounded, tables
 from halfstar.sources import delimited
+from halfstar.sources.archives import ENCODING, UNREADABLE, damaged_member_lines
 from halfstar.workspace import Workspace
 
 # ---------------------------------------------------------------- SQL statements
@@ -173,6 +174,23 @@ def ingest_rating_drops_job(spark: SparkSession, folder: str) -> DataFrame:
     return ws.save(ingest.valid_drop_ratings(drops), "drop_ratings")
 
 
+def ingest_drop_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the zip archives of a folder, of which some may be damaged; return the valid ratings.
+
+    Writes the ratings, the quarantine (with reason 'encoding' for lines that
+    are not UTF-8) and the list of archives that could not be read, none of
+    whose lines is ingested. Only what is damaged is lost.
+    """
+    ws = Workspace(spark)
+    lines = ws.save(damaged_member_lines(spark, folder), "archive_lines")
+    ws.save(lines.where(F.col("problem") == UNREADABLE).select("archive"), "unreadable_archives")
+    drops = lines.where(F.col("problem").isNull()).select(F.col("member").alias("drop_name"), "line_no", "line")
+    undecodable = lines.where(F.col("problem") == ENCODING).select(
+        F.col("member").alias("drop_name"), "line_no", "line", F.col("problem").alias("reason"))
+    ws.save(ingest.quarantined_drop_lines(drops).unionByName(undecodable), "drop_quarantine")
+    return ws.save(ingest.valid_drop_ratings(drops), "drop_ratings")
+
+
 def quarantine_rating_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     (drops,) = tables(spark, folder, "rating_drops")
     return ingest.quarantined_drop_lines(drops)

@@ -4,7 +4,7 @@ Histograms and feed scoring match their DuckDB statements. Jobs with no
 single right answer are checked against what they promise: LOESS against a
 brute-force NumPy fit at every grid point, the least-squares train error
 against a block coordinate descent run to convergence, the spline against a
-curve it must reproduce exactly, and the sketches against exact counts
+line it must reproduce exactly and a dense fit, and the sketches against exact counts
 within their stated error.
 """
 
@@ -106,15 +106,42 @@ def test_loess_needs_four_distinct_x(spark):
 # ---------------------------------------------------------------- spline
 
 
-def test_spline_reproduces_a_cubic(spark):
-    # A cubic lies in the unpenalized part of the basis, so any smoothness fits it exactly.
-    xs = [float(v) for v in range(1, 41)]
-    pts = spark.createDataFrame([(x, 0.5 + 0.1 * x - 0.002 * x * x) for x in xs], "x double, y double")
+def dense_spline(x, y, at, knots=6):
+    """The same penalized spline with explicit design and penalty matrices, solved in NumPy."""
+    low, high = x.min(), x.max()
+    inner = (np.quantile(np.unique(x), [(j + 1) / (knots + 1) for j in range(knots)]) - low) / (high - low)
+
+    def design(v):
+        t = (v - low) / (high - low)
+        return np.stack([t ** 0, t, t ** 2, t ** 3, *(np.maximum(t - k, 0) ** 3 for k in inner)], axis=1)
+
+    fine = (np.arange(200_000) + 0.5) / 200_000
+    second = np.stack([0 * fine, 0 * fine, 2 + 0 * fine, 6 * fine, *(6 * np.maximum(fine - k, 0) for k in inner)], axis=1)
+    bending, basis, best = second.T @ second / len(fine), design(x), None
+    for weight in np.logspace(-8, 8, 81) * np.trace(basis.T @ basis) / np.trace(bending):
+        matrix = basis.T @ basis + weight * bending
+        beta = np.linalg.solve(matrix, basis.T @ y)
+        loss = np.sum((y - basis @ beta) ** 2) + weight * beta @ bending @ beta
+        score = (len(x) - 2) * np.log(loss) + np.linalg.slogdet(matrix)[1] - (basis.shape[1] - 2) * np.log(weight)
+        if best is None or score < best[0]:
+            best = score, beta
+    return design(at) @ best[1]
+
+
+def test_spline_reproduces_a_straight_line(spark):
+    pts = spark.createDataFrame([(float(x), 0.5 + 0.1 * x) for x in range(1, 41)], "x double, y double")
     rows = smoothing.penalized_spline(pts, "x", "y").collect()
     assert len(rows) == 80
-    for r in rows:
-        want = 0.5 + 0.1 * r["x"] - 0.002 * r["x"] ** 2
-        assert math.isclose(r["fit"], want, rel_tol=1e-6, abs_tol=1e-6)
+    assert all(math.isclose(r["fit"], 0.5 + 0.1 * r["x"], rel_tol=1e-6) for r in rows)
+
+
+def test_spline_of_a_noisy_cubic_equals_a_dense_fit(spark):
+    x = np.arange(1.0, 61.0)
+    y = 3 + 0.05 * x - 0.004 * x ** 2 + 0.00005 * x ** 3 + np.random.default_rng(2).normal(0, 0.1, len(x))
+    pts = spark.createDataFrame(list(zip(x.tolist(), y.tolist())), "x double, y double")
+    rows = smoothing.penalized_spline(pts, "x", "y").collect()
+    want = dense_spline(x, y, np.array([r["x"] for r in rows]))
+    assert np.allclose([r["fit"] for r in rows], want, rtol=1e-5)
 
 
 def test_popularity_smooth_spans_the_counts(spark, sf01):

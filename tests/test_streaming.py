@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -46,16 +48,43 @@ def brute_force(files):
     return sorted((u, m, r, k[1]) for (u, m), (k, r) in latest.items() if r is not None)
 
 
-def test_current_ratings_with_snapshots(spark):
+def laid_out(files):
+    """The feed's folder, and a target beside it."""
     root = tempfile.mkdtemp(prefix="halfstar-feed-")
     feed_dir = os.path.join(root, "feed")
     os.makedirs(feed_dir)
-    for i, rows in enumerate(FILES):
+    for i, rows in enumerate(files):
         path = os.path.join(feed_dir, f"events-{i}.parquet")
         pq.write_table(pa.Table.from_pylist([dict(zip(FEED_SCHEMA.names, r)) for r in rows], FEED_SCHEMA), path)
         os.utime(path, (1_000_000 + i, 1_000_000 + i))
-    target = feed.StreamTarget(os.path.join(root, "out"), os.path.join(root, "ckpt"))
+    return feed_dir, feed.StreamTarget(os.path.join(root, "out"), os.path.join(root, "ckpt"))
+
+
+def test_current_ratings_with_snapshots(spark):
+    feed_dir, target = laid_out(FILES)
     got = feed.current_ratings(spark, feed_dir, target, max_files_per_trigger=1, compact_every=1)
     rows = sorted((r["user_id"], r["movie_id"], r["rating"], r["event_id"]) for r in got.collect())
     assert rows == brute_force(FILES)
-    assert os.path.isdir(os.path.join(root, "out", "snapshots"))
+    assert os.path.isdir(os.path.join(target.output, "snapshots"))
+
+
+def test_hourly_counts_lose_only_late_events(spark):
+    """Every event at most two hours behind the newest one counts once; later ones may be dropped, none is invented."""
+    rng = random.Random(12)
+    events, received = [], 0
+    for i in range(400):
+        received += rng.randint(0, 20)
+        late = rng.choice([0, 0, 3, 30, 100, 119, 121, 400])
+        events.append((i, i % 7, i % 5, 3.0, at(received - late), at(received)))
+    files = [events[n:n + 60] + events[n:n + 5] for n in range(0, len(events), 60)]
+    surely, at_most, newest = Counter(), Counter(), None
+    for event in events:
+        newest = max(newest or event[4], event[4])
+        hour = event[4].replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        at_most[hour] += 1
+        surely[hour] += event[4] >= newest - dt.timedelta(hours=2)
+    rows = feed.hourly_counts(spark, *laid_out(files), 1).collect()
+    counted = {r["window_start"].replace(tzinfo=None): r["n_events"] for r in rows}
+    assert len(counted) == len(rows)
+    assert {hour for hour, n in surely.items() if n} <= set(counted)
+    assert all(surely[hour] <= n <= at_most[hour] for hour, n in counted.items())
