@@ -9,20 +9,22 @@ byte. The network is trained in numpy by backpropagation through time.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import add_columns, sample_documents
+from halfstar.llm.batches import add_columns, one_by_one
 from halfstar.llm.words import text_buffer
 
 WINDOW, HIDDEN = 64, 8
 LANES = 2048
-SAMPLE_ROWS = 3000
-SAMPLE_CHARS = 4000
+# Training documents per language, and what is taken from each: passages spread over its whole text.
+SAMPLE_ROWS = 750
+PASSAGES, PASSAGE_BYTES = 16, 4 * WINDOW
 UNDETERMINED = "und"
 
 
@@ -105,12 +107,12 @@ class LanguageModel:
         return total / np.maximum(sizes, 1)[:, None]
 
 
-def train(texts: list[str], languages: list[str], steps: int = 160, lanes: int = 256, seed: int = 1) -> LanguageModel:
+def train(texts: list[str | bytes], languages: list[str], steps: int = 160, lanes: int = 256, seed: int = 1) -> LanguageModel:
     """Train on random windows of ``texts``, each language equally often."""
     rng, known = np.random.default_rng(seed), sorted(set(languages))
     model = LanguageModel(known, GatedLayer(rng), GatedLayer(rng),
                           rng.normal(0, 0.3, (2 * HIDDEN, len(known))).astype(np.float32), np.zeros(len(known), np.float32))
-    raw = [np.frombuffer(t.encode(), np.uint8) for t in texts]
+    raw = [np.frombuffer(t.encode() if isinstance(t, str) else t, np.uint8) for t in texts]
     groups = [[r for r, x in zip(raw, languages) if x == k and len(r)] for k in known]
     weights = [model.forward.inputs, model.forward.recurrent, model.backward.inputs, model.backward.recurrent,
                model.output, model.bias]
@@ -139,23 +141,38 @@ def train(texts: list[str], languages: list[str], steps: int = 160, lanes: int =
     return model
 
 
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``PASSAGES`` evenly spread passages of each text, or the whole text if it is not longer."""
+    for batch in one_by_one(batches):
+        languages, found = [], []
+        for language, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.large_binary())):
+            text = text.as_py()
+            starts = [0] if len(text) <= PASSAGE_BYTES else np.unique(np.linspace(0, len(text) - PASSAGE_BYTES, PASSAGES).astype(int))
+            found += [text[at:at + PASSAGE_BYTES] for at in starts]
+            languages += [language] * len(starts)
+        yield pa.RecordBatch.from_arrays([pa.array(languages, pa.string()), pa.array(found, pa.binary())], names=["lang", "passage"])
+
+
 def fit_language_model(documents: DataFrame, limit: int = SAMPLE_ROWS) -> LanguageModel | None:
-    """Train on at most ``limit`` documents, chosen by a hash of ``doc_id``.
+    """Train on at most ``limit`` documents of each language, chosen by a hash of ``doc_id``.
 
     Rows with a null ``doc_id``, ``text`` or ``lang`` teach nothing; without any others
-    there is no model. Only the first ``SAMPLE_CHARS`` characters of a
-    training text are used.
+    there is no model. Training passages come from all parts of a text.
     """
-    usable = documents.where("text <> '' and lang is not null").select("doc_id", "lang", "text")
-    rows = sample_documents(usable, limit).select("lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("text")).collect()
-    return train([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else None
+    usable = documents.where("text <> '' and lang is not null and doc_id is not null").select("doc_id", "lang", "text")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = usable.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= limit).select("doc_id", "lang").distinct()
+    texts = usable.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
+    rows = texts.mapInArrow(_passages, "lang string, passage binary").orderBy("lang", "passage").toArrow()
+    return train(rows["passage"].to_pylist(), rows["lang"].to_pylist()) if len(rows) else None
 
 
 def predict_language(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``documents`` with ``lang_pred`` and ``score``, the mean probability of that language.
 
     Texts that are null or have no letter, and all texts without a model, get
-    'und' and 0. Columns of these names are replaced, all others are kept.
+    'und' and 0. Each row counts for itself, also a repeated one; an empty
+    table gives an empty result. Columns of these names are replaced, all others are kept.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

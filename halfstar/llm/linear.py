@@ -2,7 +2,8 @@
 
 A text is a bag of feature numbers below ``BUCKETS``. Its value for a feature
 is the feature's count over the square root of all counts, so a score is one
-weighted sum per text and scoring needs no sorting.
+weighted sum per text and scoring needs no sorting. Features of training texts are
+computed in Spark tasks from whole texts; only they reach the driver.
 """
 
 from __future__ import annotations
@@ -12,6 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from halfstar.llm.batches import add_columns
 
 BUCKETS = 1 << 18
 
@@ -44,20 +49,37 @@ class LinearModel:
         return self.squash(bags.scores(self.weights), dense)
 
 
+def distinct_features(bags: Bags) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, feature and value of each distinct feature of each text."""
+    sizes = np.diff(bags.bounds)
+    keys, counts = np.unique(np.repeat(np.arange(len(sizes)), sizes) * BUCKETS + bags.features, return_counts=True)
+    texts = keys // BUCKETS
+    return texts, (keys % BUCKETS).astype(np.int32), (counts / np.sqrt(sizes[texts])).astype(np.float32)
+
+
+def with_features(documents: DataFrame, features_of: Callable[[pa.Array], Bags], batch: int = 64) -> DataFrame:
+    """``documents`` with the distinct ``features`` of each whole text and their ``values``."""
+    def compute(rows: pa.RecordBatch) -> dict[str, pa.Array]:
+        found: dict[str, list[pa.Array]] = {"features": [], "values": []}
+        for low in range(0, max(len(rows), 1), batch):
+            part = rows.column("text").slice(low, batch)
+            texts, *columns = distinct_features(features_of(part))
+            offsets = pa.array(np.searchsorted(texts, np.arange(len(part) + 1)).astype(np.int32))
+            for name, column in zip(found, columns):
+                found[name].append(pa.ListArray.from_arrays(offsets, pa.array(column)))
+        return {name: pa.concat_arrays(parts) for name, parts in found.items()}
+    return add_columns(documents, "features array<int>, values array<float>", lambda: compute)
+
+
 class Sample:
-    """Distinct (text, feature) values of a training sample, gathered a few texts at a time."""
-
-    def __init__(self, texts: list[str], features_of: Callable[[pa.Array], Bags], batch: int = 128):
-        parts, self.n = [], len(texts)
-        for low in range(0, self.n, batch):
-            bags = features_of(pa.array(texts[low:low + batch], pa.string()))
-            sizes = np.diff(bags.bounds)
-            keys, counts = np.unique(np.repeat(np.arange(len(sizes)), sizes) * BUCKETS + bags.features, return_counts=True)
-            rows = keys // BUCKETS
-            parts.append(((low + rows).astype(np.int32), (keys % BUCKETS).astype(np.int32),
-                          (counts / np.sqrt(sizes[rows])).astype(np.float32)))
-        self.texts, self.features, self.values = (np.concatenate(x) for x in zip(*parts)) if parts else (
-            np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32))
+    """Distinct (text, feature) values of a training sample."""
+
+    def __init__(self, rows: pa.Table):
+        """``rows`` holds the columns of ``with_features``, computed where the texts are."""
+        features, values = (rows[c].combine_chunks() for c in ("features", "values"))
+        self.n = len(rows)
+        self.texts = np.repeat(np.arange(self.n, dtype=np.int32), pc.list_value_length(features).to_numpy(zero_copy_only=False))
+        self.features, self.values = features.flatten().to_numpy(), values.flatten().to_numpy()
 
     def probability(self, model: LinearModel, dense: np.ndarray) -> np.ndarray:
         return model.squash(np.bincount(self.texts, self.values * model.weights[self.features], self.n), dense)

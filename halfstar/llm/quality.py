@@ -1,11 +1,13 @@
 """Text quality learned from overlapping heuristics, without quality labels.
 
-Several heuristics each call a text good or bad, or abstain. Expectation
-maximization over the counts of all vote patterns estimates how often each
-heuristic is right, and from that the probability that a text of each pattern
-is good. These posteriors are the training labels of a linear scorer over
-hashed byte pairs and word repetitions, which also judges texts on which the
-heuristics abstain or disagree.
+Several heuristics each call a text good or bad, or abstain. They look for
+different faults, so a bad text is often called bad by one of them only. The
+texts are therefore taken as a mixture of good ones and of one kind of bad ones per
+heuristic. Expectation maximization over the counts of all vote patterns
+estimates the size of each kind and how every heuristic judges it, and from that the
+probability that a text of each pattern is good. These posteriors are the
+training labels of a linear scorer over hashed byte triples and word
+repetitions, which also judges texts on which the heuristics abstain or disagree.
 """
 
 from __future__ import annotations
@@ -16,12 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import add_columns, sample_documents
-from halfstar.llm.linear import BUCKETS, Bags, LinearModel, Sample
+from halfstar.llm.linear import BUCKETS, Bags, LinearModel, Sample, with_features
 from halfstar.llm.words import ALPHANUMERIC, NOT_SPACE, hash_words, text_buffer
 
 GOOD, BAD, ABSTAIN = 1, 0, 2
 SAMPLE_ROWS = 4000
-SAMPLE_CHARS = 20_000
+# What is assumed of every heuristic: it blames at most this share of good texts, and finds at least this share of its own kind.
+FALSE_ALARMS, FOUND = 0.005, 0.5
 # Share of a text, up to which it counts as good and from which as bad; between them the heuristic abstains.
 HEURISTICS = {
     "symbols": (0.06, 0.12),          # bytes that are neither letters, digits nor white space
@@ -66,36 +69,54 @@ def votes(column: pa.Array) -> np.ndarray:
     return called
 
 
+def _with_blame(rates: np.ndarray, blame: np.ndarray) -> np.ndarray:
+    """``rates`` of (bad, good, no vote) with the first set to ``blame`` and the others in proportion."""
+    rest = rates[..., 1:] / rates[..., 1:].sum(axis=-1, keepdims=True) * (1 - blame[..., None])
+    return np.concatenate([blame[..., None], rest], axis=-1)
+
+
 def estimate_posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Probability of being good for each vote pattern (rows), by expectation maximization.
 
-    Votes are taken as independent given the class. Heuristics look for
-    different faults, so each starts out finding a third of the bad texts and
-    blaming hardly any good one; this also fixes which class is the good one.
+    Class 0 holds good texts, class h + 1 those with the fault that heuristic h
+    looks for. Votes are taken as independent given the class. The bounds
+    ``FALSE_ALARMS`` and ``FOUND`` fix which class is which.
     """
+    n = patterns.shape[1]
+    own = (np.arange(n) + 1, np.arange(n))
     seen = np.stack([patterns == v for v in (BAD, GOOD, ABSTAIN)], axis=2).astype(float)
-    rates = np.array([[0.3, 0.5, 0.2], [0.005, 0.895, 0.1]])[:, None, :].repeat(patterns.shape[1], axis=1)
-    prior = np.array([0.3, 0.7])
+    rates = np.tile([0.1, 0.7, 0.2], (n + 1, n, 1))
+    rates[0], rates[own] = [FALSE_ALARMS, 0.9 - FALSE_ALARMS, 0.1], [0.8, 0.1, 0.1]
+    prior = np.array([0.7, *[0.3 / n] * n])
     for _ in range(rounds):
         weighed = np.log(prior)[:, None] + np.einsum("phv,chv->cp", seen, np.log(rates))
-        posterior = np.exp(weighed - np.logaddexp(*weighed))
-        totals = np.einsum("cp,p,phv->chv", posterior, counts, seen) + 1.0
+        posterior = np.exp(weighed - weighed.max(axis=0))
+        posterior /= posterior.sum(axis=0)
+        totals = np.einsum("cp,p,phv->chv", posterior, counts, seen) + 0.1
         rates = totals / totals.sum(axis=2, keepdims=True)
-        prior = (posterior @ counts + 1) / (counts.sum() + 2)
-    return posterior[1]
+        rates[0] = _with_blame(rates[0], np.minimum(rates[0, :, 0], FALSE_ALARMS))
+        rates[own] = _with_blame(rates[own], np.maximum(rates[own][:, 0], FOUND))
+        prior = (posterior @ counts + 1) / (counts.sum() + n + 1)
+    return posterior[0]
 
 
 def byte_features(column: pa.Array) -> Bags:
-    """Pairs of neighbouring bytes, and a mark for each word equal to the one before."""
+    """Hashed runs of three neighbouring bytes, and a mark for each word equal to the one before."""
     data, offsets = text_buffer(column)
     words = hash_words(data, offsets, NOT_SPACE, fold_case=False)
-    pairs = data.astype(np.int64)
-    pairs[:-1] = pairs[:-1] * 256 + data[1:]
-    pairs[offsets[1:][np.diff(offsets) > 0] - 1] = 256 * 256
+    runs = data.astype(np.uint32)
+    ends = offsets[1:][np.diff(offsets) > 0] - 1
+    for n in (1, 2):
+        following = np.zeros(len(data), np.uint32)
+        following[:-n] = data[n:]
+        for last in range(n):
+            following[np.maximum(ends - last, 0)] = 0
+        runs = runs * np.uint32(256) + following
+    features = ((runs * np.uint32(0x9E3779B1)) >> np.uint32(14)).astype(np.int64)
     again = np.flatnonzero(words.hashes[1:] == words.hashes[:-1]) + 1
     again = again[~np.isin(again, words.bounds)]
-    pairs[words.starts[again]] = 256 * 256 + 1
-    return Bags(pairs % BUCKETS, offsets)
+    features[words.starts[again]] = 0
+    return Bags(features, offsets)
 
 
 def label_votes(documents: DataFrame) -> DataFrame:
@@ -111,7 +132,7 @@ def fit_quality(documents: DataFrame, limit: int = SAMPLE_ROWS) -> tuple[dict[tu
     """The posterior of each vote pattern, from all documents, and the linear scorer.
 
     The scorer is trained on at most ``limit`` texts, chosen by a hash of
-    ``doc_id``, and on their first ``SAMPLE_CHARS`` characters.
+    ``doc_id``, and on all of their text.
     """
     counted = label_votes(documents).groupBy(*HEURISTICS).agg(F.count("*").alias("n")).collect()
     if not counted:
@@ -120,10 +141,9 @@ def fit_quality(documents: DataFrame, limit: int = SAMPLE_ROWS) -> tuple[dict[tu
     posterior = estimate_posteriors(patterns, np.array([r["n"] for r in counted], float))
     by_pattern = {tuple(p): float(q) for p, q in zip(patterns.tolist(), posterior)}
     sampled = label_votes(sample_documents(documents.where("text is not null"), limit))
-    rows = sampled.select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), F.array(*HEURISTICS).alias("votes")).collect()
-    target = np.array([by_pattern[tuple(r["votes"])] for r in rows])
-    sample = Sample([r["text"] for r in rows], byte_features)
-    return by_pattern, sample.fit(target, np.ones(len(rows), bool), np.zeros((len(rows), 0)))
+    rows = with_features(sampled, byte_features).select("features", "values", F.array(*HEURISTICS).alias("votes")).toArrow()
+    target = np.array([by_pattern[tuple(v)] for v in rows["votes"].to_pylist()])
+    return by_pattern, Sample(rows).fit(target, np.ones(len(rows), bool), np.zeros((len(rows), 0)))
 
 
 def score_quality(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -131,7 +151,8 @@ def score_quality(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     ``weak_label`` is the posterior of the heuristics' votes, ``quality`` the
     linear scorer's probability. A null text or one without words has quality
-    0. Columns of these names are replaced, all others are kept.
+    0. Repeated rows are judged alike and count each; an empty table gives an
+    empty result. Columns of these names are replaced, all others are kept.
     """
     by_pattern, model = fit_quality(documents.select("doc_id", "text"))
     shared = documents.sparkSession.sparkContext.broadcast((by_pattern, model))

@@ -82,9 +82,8 @@ def pack_documents(documents: DataFrame, tokenizers: str | None = None) -> DataF
 
 def score_toxicity(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """``documents`` scored by a classifier chain trained on the folder's labelled documents."""
-    texts, labels = toxicity.training_rows(read(spark, folder, "documents", "doc_id", "text"),
-                                           read(spark, folder, "labels", "doc_id", "toxic"))
-    return toxicity.predict_toxicity(documents, toxicity.fit_chain(texts, labels, toxicity.CATEGORIES))
+    sample = toxicity.training_sample(read(spark, folder, "documents", "doc_id", "text"), read(spark, folder, "labels", "doc_id", "toxic"))
+    return toxicity.predict_toxicity(documents, toxicity.fit_chain(*sample))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

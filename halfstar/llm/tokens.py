@@ -1,8 +1,8 @@
 """Tokenize whole texts with a ``tokenizers`` file, encoding each repeated word only once per worker.
 
 BPE tokenizers work on pieces between white space independently, so a text is
-cut where a single ASCII white-space character or a punctuation mark follows a
-word, and every distinct piece is encoded by the tokenizer itself. Results are
+cut where a single ASCII white-space character, with no other white space of any
+kind beside it, or a punctuation mark follows a word, and every distinct piece is encoded by the tokenizer itself. Results are
 kept per worker in a table of fixed size. Texts that hold the string of an
 added token are encoded in one piece.
 """
@@ -25,9 +25,26 @@ ENCODED_AT_ONCE = 4096
 _ANY_BYTE = np.ones(256, dtype=bool)
 _SPACE = np.array([b in WHITE_SPACE for b in range(256)])
 _LETTER = np.array([chr(b).isalpha() and b < 0x80 for b in range(256)])
+# White space beyond ASCII: next line, no-break, ogham, en quad to hair space, line and paragraph separator, narrow
+# no-break, mathematical and ideographic space.
+_WIDE_SPACES = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+_WIDE_LEADS = np.isin(np.arange(256), [c[0] for c in _WIDE_SPACES])
 _MARK = np.array([b in b",.!?;:" for b in range(256)])
 
 
+def _white_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to white space of any kind."""
+    white = _SPACE[data]
+    leads = np.flatnonzero(_WIDE_LEADS[data])
+    for char in _WIDE_SPACES:
+        at = leads[leads + len(char) <= len(data)]
+        for i, byte in enumerate(char):
+            at = at[data[at + i] == byte]
+        for i in range(len(char)):
+            white[at + i] = True
+    return white
+
+
 class TextTokenizer:
     """Encodes batches of texts to ids, exactly as the tokenizer encodes each whole text."""
 
@@ -50,9 +67,9 @@ class TextTokenizer:
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """First byte of each piece; every non-empty text begins one."""
-        space = _SPACE[data]
+        white = _white_space(data)
         cut = np.zeros(len(data) + 1, dtype=bool)
-        cut[1:-2] = space[1:-1] & ~space[:-2] & ~space[2:]
+        cut[1:-2] = _SPACE[data[1:-1]] & ~white[:-2] & ~white[2:]
         cut[1:-1] |= _MARK[data[1:]] & _LETTER[data[:-1]]
         text = data.tobytes()
         for token in self.added:

@@ -6,9 +6,9 @@ earlier categories. For training those are out-of-fold predictions, made by
 models that have not seen the document, so a later model learns how far to
 trust them.
 
-The categories before the last, insult and contempt, hold for English only:
-their training labels come from lists of English words. The last category and
-the verdict are trained on the given toxic flag, in every language.
+Categories are the label columns that the caller gives. With a single one, a
+category of severe texts is learned first: those flagged texts that hold most
+of the words marking flagged texts, whatever their language.
 """
 
 from __future__ import annotations
@@ -21,19 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import add_columns
-from halfstar.llm.linear import BUCKETS, Bags, LinearModel, Sample
+from halfstar.llm.linear import BUCKETS, Bags, LinearModel, Sample, with_features, LinearModel, Sample
 from halfstar.llm.words import ALPHANUMERIC, LOWER, hash_words, mix, text_buffer
 
 FOLDS = 3
 SAMPLE_ROWS = 4000
-SAMPLE_CHARS = 20_000
 BEGINNINGS = (4, 5)
-# A labelled toxic document belongs to a category if it has one of its words.
-CATEGORY_WORDS = {
-    "insult": ["idiot", "moron", "stupid", "clown", "loser"],
-    "contempt": ["trash", "scum", "worthless", "pathetic", "disgusting"],
-}
-CATEGORIES = [*CATEGORY_WORDS, "toxic"]
+SEVERE = "severe"
+# A feature marks flagged texts if at least so many hold it, and so many times the share of the other texts.
+MARKING_TEXTS, MARKING_TIMES = 3, 10
 
 
 def word_features(column: pa.Array) -> Bags:
@@ -70,46 +66,61 @@ class Chain:
         return known
 
 
-def fit_chain(texts: list[str], labels: np.ndarray, categories: list[str], folds: int = FOLDS) -> Chain:
-    """Train the chain on ``texts`` and 0/1 ``labels``, one column per category.
+def fit_chain(sample: Sample, labels: np.ndarray, categories: list[str], rows: np.ndarray | None = None, folds: int = FOLDS) -> Chain:
+    """Train the chain on ``sample`` and 0/1 ``labels``, one column per category.
 
-    Without texts the chain has no models and so rejects nothing.
+    Only the texts marked in ``rows`` are used, if given. Without texts the
+    chain has no models and so rejects nothing.
     """
-    if not texts:
+    everything = np.ones(sample.n, bool) if rows is None else rows
+    if not everything.any():
         return Chain(categories, [])
-    sample, fold = Sample(texts, word_features), np.arange(len(texts)) % folds
-    known, models, everything = np.zeros((len(texts), 0)), [], np.ones(len(texts), bool)
+    fold, known, models = np.arange(sample.n) % folds, np.zeros((sample.n, 0)), []
     for target in labels.T.astype(float):
-        unseen = np.zeros(len(texts))
+        unseen = np.zeros(sample.n)
         for k in range(folds):
-            unseen[fold == k] = sample.probability(sample.fit(target, fold != k, known), known)[fold == k]
+            unseen[fold == k] = sample.probability(sample.fit(target, everything & (fold != k), known), known)[fold == k]
         models.append(sample.fit(target, everything, known))
         known = np.column_stack([known, unseen])
     return Chain(categories, models)
 
 
-def training_rows(documents: DataFrame, labels: DataFrame, limit: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
-    """A repeatable sample of labelled texts with their category labels.
+def severe_texts(sample: Sample, flagged: np.ndarray) -> np.ndarray:
+    """The half of the ``flagged`` texts in which features that mark flagged texts weigh most."""
+    held = [np.bincount(sample.features[flagged[sample.texts] == f], minlength=BUCKETS) for f in (True, False)]
+    shares = [h / max(n, 1) for h, n in zip(held, (flagged.sum(), (~flagged).sum()))]
+    marking = (held[0] >= MARKING_TEXTS) & (shares[0] > MARKING_TIMES * shares[1])
+    weight = np.bincount(sample.texts, sample.values * marking[sample.features], sample.n)
+    return flagged & (weight > 0) & (weight >= np.median(weight[flagged]) if flagged.any() else False)
 
-    At most ``limit`` rows, chosen by a hash of ``doc_id``; only the first
-    ``SAMPLE_CHARS`` characters of a training text are used.
+
+def training_sample(documents: DataFrame, labels: DataFrame, limit: int = SAMPLE_ROWS) -> tuple[Sample, np.ndarray, list[str]]:
+    """A repeatable sample of labelled texts, their labels (one column per category), and the categories.
+
+    ``labels`` holds ``doc_id`` and a 0/1 column per category, the verdict last.
+    At most ``limit`` documents are used, chosen by a hash of ``doc_id``, each
+    with its whole text. Labels with a null and null texts teach nothing; of
+    repeated labels the greatest counts.
     """
-    labelled = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    categories = [c for c in labels.columns if c != "doc_id"]
+    labelled = labels.dropna().groupBy("doc_id").agg(*(F.max(c).cast("int").alias(c) for c in categories))
     chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    rows = documents.where("text is not null").select("doc_id", F.left("text", F.lit(SAMPLE_CHARS)).alias("text")) \
-        .join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(limit).collect()
-    texts = [r["text"] for r in rows]
-    words = [set(t.lower().split()) for t in texts]
-    labels = [[r["toxic"] and any(w.strip(".,") in listed for w in found) for listed in CATEGORY_WORDS.values()] + [r["toxic"]]
-              for r, found in zip(rows, words)]
-    return texts, np.array(labels, dtype=float).reshape(len(texts), len(CATEGORIES))
+    texts = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = with_features(texts, word_features).drop("text").orderBy(F.xxhash64("doc_id"), F.xxhash64("features")).limit(limit).toArrow()
+    sample, known = Sample(rows), np.column_stack([rows[c].to_numpy() for c in categories])
+    if len(categories) == 1:
+        known = np.column_stack([severe_texts(sample, known[:, 0] > 0), known])
+        categories = [SEVERE, *categories]
+    return sample, known, categories
 
 
 def predict_toxicity(documents: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
-    """``documents`` with the probability of each category (``p_insult``, ...) and ``toxic``.
+    """``documents`` with the probability of each category (``p_severe``, ...) and ``toxic``.
 
     ``toxic`` is true if the probability of the last category is at least
     ``threshold``. A text without words, or null, has zero probabilities.
+    Each row counts for itself, so repeated rows are judged alike and a null
+    ``doc_id`` does not matter; an empty table gives an empty result.
     Columns of the same names are replaced, all others are kept.
     """
     shared = documents.sparkSession.sparkContext.broadcast(chain)

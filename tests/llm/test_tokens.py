@@ -1,16 +1,19 @@
 """Token records and packed sequences: exact round trips against whole-text encoding."""
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from halfstar.llm import queries
 from halfstar.llm.packing import pack_pieces, sequence_tokens, token_pieces
 from halfstar.llm.token_records import payload_of, read_index, read_token_records, record, write_token_records
+from halfstar.llm.tokens import TextTokenizer
 from halfstar.workspace import Workspace
 
 TEXTS = ["it's, isn't. Don't!x 1,2.3", "a <|endoftext|> b, c", "  two  spaces \n\n x\t\ty ", None, "", "\n", " \n a", "é, ñ. a  b  c ,",
@@ -22,6 +25,16 @@ def encoded(name, texts, end):
     return [[*tokenizer.encode(t or "", add_special_tokens=False).ids, end] for t in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_any_mix_of_white_space_is_encoded_like_the_whole_text(name):
+    rng = random.Random(1)
+    parts = ["a", "b", "Hello", "é", "你", "'s", "1", "23", ",", ".", "!", "-", "ß", "\u200b", "\x1c", *" \n\t\x0b\r", "  ", "\r\n",
+             *"\xa0\x85\u1680\u2003\u2009\u2028\u202f\u205f\u3000"]
+    texts = ["a \xa0 \xa0 b", *("".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(8000))]
+    ids, bounds = TextTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name)).encode(pa.array(texts))
+    assert [[*ids[a:b].tolist(), 0] for a, b in zip(bounds[:-1], bounds[1:])] == encoded(name, texts, 0)
+
+
 def crc(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
