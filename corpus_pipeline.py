@@ -2,13 +2,15 @@
 
 Each stage is a function of (spark, docs, folder of tables) that works on all
 documents the stage before kept and returns the ones it keeps, with the
-columns of ``documents``; the last returns where each piece of a document
-lies in the training sequences. ``run`` writes every stage's result as Parquet
+columns of ``documents``; the last returns the packed training sequences.
+Further columns of ``documents`` pass through unchanged, whatever their names. ``run`` writes every stage's result as Parquet
 and reads it again for the next.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,24 +21,25 @@ from halfstar.llm.near_duplicates import near_duplicates
 from halfstar.workspace import Workspace
 
 
+def on_texts(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step`` applied to ids and texts, with all other columns set aside so that none of its own replaces them."""
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("set_aside")
+    done = step(docs.select("doc_id", "text", others))
+    return done.select(*(F.col("text") if c == "text" else F.col("set_aside").getField(c).alias(c) for c in docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the folder's labels, does not reject."""
-    return queries.score_toxicity(spark, docs, sf_dir).where("not toxic").select(*docs.columns)
+    return on_texts(docs, lambda texts: queries.score_toxicity(spark, texts, sf_dir).where("not toxic"))
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that many of them repeat."""
-    return drop_repeated_lines(docs).select(*docs.columns)
+    return on_texts(docs, drop_repeated_lines)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest ``doc_id``.
-
-    Each row is compared as a document of its own, so of rows that repeat a
-    ``doc_id`` or have none, copies go too. Rows without words are copies if
-    they share their ``doc_id``.
-    """
-    workspace = Workspace(spark)
+def _first_of_each_group(docs: DataFrame) -> DataFrame:
+    workspace = Workspace(docs.sparkSession)
     rows = workspace.save(docs.withColumn("row_id", F.monotonically_increasing_id()), "rows")
     groups = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_id")
     members = workspace.save(rows.select("row_id", "doc_id").join(groups, "row_id"), "members")
@@ -45,17 +48,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     kept = members.groupBy(F.when(has_words, F.col("component_id")).alias("group"), F.when(~has_words, F.col("doc_id")).alias("wordless")) \
         .agg(first.alias("first")).select("first.row_id")
     dropped = workspace.save(members.join(kept, "row_id", "left_anti").select("row_id"), "duplicates")
-    return rows.join(dropped, "row_id", "left_anti").select(*docs.columns)
+    return rows.join(dropped, "row_id", "left_anti")
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest ``doc_id``.
+
+    Each row is compared as a document of its own, so of rows that repeat a
+    ``doc_id`` or have none, copies go too. Rows without words are copies if
+    they share their ``doc_id``.
+    """
+    return on_texts(docs, _first_of_each_group)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that do not hold passages of the benchmark."""
-    return remove_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return on_texts(docs, lambda texts: remove_contamination(texts, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return queries.pack_documents(docs)
+    """Training sequences of at most 4096 tokens, holding all documents."""
+    return queries.training_sequences(docs)
 
 
 STAGES = [
