@@ -54,10 +54,12 @@ def fit_least_squares(train: DataFrame, mu: float, save, tolerance: float = TOLE
     ``save(df, name)`` writes a table and returns it read back. Raises
     RuntimeError when ``max_iterations`` do not reach ``tolerance``.
     """
-    rows = save(train.where(F.col("rating").isNotNull()).select(
-        "movie_id", "user_id", (F.col("rating") - F.lit(mu)).alias("y")), "ls_rows")
+    # All rows of a user and movie ask for the same sum of effects, so one row with their number stands for them.
+    rows = save(train.where(F.col("rating").isNotNull()).groupBy("movie_id", "user_id").agg(
+        F.sum(F.col("rating") - F.lit(mu)).alias("y"), F.count("*").cast("double").alias("n")), "ls_rows")
     # g = A'y - A'A x with x = 0; z = g / diag(A'A); p = z.
-    g0 = _pairs(rows, "y").groupBy("kind", "key").agg(F.sum("v").alias("g"), F.count(F.lit(1)).alias("d"))
+    g0 = _pairs(rows, "y").groupBy("kind", "key").agg(F.sum("v").alias("g")).join(
+        _pairs(rows, "n").groupBy("kind", "key").agg(F.sum("v").alias("d")), ["kind", "key"])
     vec = save(g0.select("kind", "key", "d", F.lit(0.0).alias("x"), "g",
                          (F.col("g") / F.col("d")).alias("p")), "ls_v0")
     n_items = vec.where(F.col("kind") == 0).count()
@@ -72,7 +74,7 @@ def fit_least_squares(train: DataFrame, mu: float, save, tolerance: float = TOLE
         it += 1
         item, user = _split(vec, "p")
         applied = rows.join(item_side(item), "movie_id", "left").join(user_side(user), "user_id", "left") \
-                      .withColumn("q", F.col("_i") + F.col("_u"))
+                      .withColumn("q", F.col("n") * (F.col("_i") + F.col("_u")))
         ap = save(_pairs(applied, "q").groupBy("kind", "key").agg(F.sum("v").alias("ap")), f"ls_ap{it}")
         joined = vec.join(ap, ["kind", "key"], "left").withColumn("ap", F.coalesce("ap", F.lit(0.0)))
         pap = joined.agg(F.sum(F.col("p") * F.col("ap"))).first()[0]

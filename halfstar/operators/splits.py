@@ -175,15 +175,17 @@ def split_with_cold_rule(spark: SparkSession, df: DataFrame, fraction: float, ta
                          extra_hash_columns: list[str] | None = None) -> SplitResult:
     """Stratified split; warm held rows become ``held_name``, cold ones ``cold_name``.
 
-    ``save(df, name)`` writes a table and returns it read back, which also
-    cuts the lineage the later passes would otherwise recompute.
+    ``save(df, name)`` writes a table and returns it read back. Which rows are
+    held out follows from their hash, so it is worked out again where needed,
+    and full rows are written only once, with their final ``split``. Pass a
+    written ``df``, since it is read several times.
     """
-    marked = save(stratified_split(df, fraction, tag, 1, extra_hash_columns), f"{tag}_marked")
+    marked = stratified_split(df, fraction, tag, 1, extra_hash_columns)
     kept = marked.where(~F.col("held_out"))
-    movies_kept = save(kept.select("movie_id").distinct(), f"{tag}_movies_kept")
-    users_kept = save(kept.select("user_id").distinct(), f"{tag}_users_kept")
-    held = mark_warm(marked.where(F.col("held_out")), movies_kept, users_kept)
-    held = held.withColumn("split", F.when(F.col("warm"), F.lit(held_name)).otherwise(F.lit(cold_name))) \
-               .drop("warm")
-    table = kept.withColumn("split", F.lit(kept_name)).unionByName(held)
-    return SplitResult(save(table, f"{tag}_split", ["split"]), movies_kept, users_kept)
+    keys = F.array(F.struct(F.lit("movie").alias("kind"), F.col("movie_id").alias("key")),
+                   F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("key")))
+    keys = save(kept.select(F.inline(keys)).distinct(), f"{tag}_keys_kept", ["kind"])
+    movies_kept, users_kept = (keys.where(F.col("kind") == kind).select(F.col("key").alias(f"{kind}_id")) for kind in ("movie", "user"))
+    placed = mark_warm(marked, movies_kept, users_kept)
+    split = F.when(~F.col("held_out"), F.lit(kept_name)).when(F.col("warm"), F.lit(held_name)).otherwise(F.lit(cold_name))
+    return SplitResult(save(placed.withColumn("split", split).drop("warm"), f"{tag}_split", ["split"]), movies_kept, users_kept)

@@ -266,7 +266,7 @@ def table_shape_job(spark: SparkSession, folder: str) -> DataFrame:
 def column_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Profile of the enriched table; it is written once so the quantile passes read it."""
     ratings, movies = tables(spark, folder, "ratings", "movies")
-    enriched = Workspace(spark).save(spread(prepare.enrich_ratings(ratings, movies)), "enriched")
+    enriched = Workspace(spark).save(prepare.enrich_ratings(spread(ratings), movies), "enriched")
     return rounded(profile.column_summary(enriched), ["mean"])
 
 

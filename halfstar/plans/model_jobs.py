@@ -5,12 +5,11 @@ to the run's work folder (enriched ratings, the development and validation
 sets, train and test, the effect tables) so that later stages read short,
 materialized tables instead of recomputing the whole lineage, and so that a
 lost executor only costs the stage it was running. Runs are kept per Spark
-application and folder, so the queries below share one fit.
+application and state of the folder, so the queries below share one fit.
 """
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -41,7 +40,7 @@ class ModelRun:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return self.ws.save(spread(prepare.enrich_ratings(self.ratings, self.movies)), "enriched")
+        return self.ws.save(prepare.enrich_ratings(spread(self.ratings), self.movies), "enriched")
 
     @cached_property
     def holdout(self) -> splits.SplitResult:
@@ -89,15 +88,20 @@ class ModelRun:
         return effects.predict(self.test, self.model, kind)
 
 
-_RUNS: dict[tuple[str, str], ModelRun] = {}
+_RUNS: dict[tuple, ModelRun] = {}
+
+
+def _state(table: DataFrame) -> tuple:
+    """What changes whenever the files of ``table`` do: their names, sizes and times, reduced to a few numbers."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return tuple(files.groupBy(*files.columns).count().agg(F.sum("count"), F.bit_xor(F.xxhash64(*files.columns))).first())
 
 
 def model_run(spark: SparkSession, folder: str) -> ModelRun:
-    """The session's run over ``folder``, made on first use."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
-    if key not in _RUNS:
-        _RUNS[key] = ModelRun.from_folder(spark, folder)
-    return _RUNS[key]
+    """The session's run over ``folder``, made on first use and again after its tables have changed."""
+    run = ModelRun.from_folder(spark, folder)
+    key = (spark.sparkContext.applicationId, folder, _state(run.ratings), _state(run.movies))
+    return _RUNS.setdefault(key, run)
 
 
 # ---------------------------------------------------------------- SQL statements

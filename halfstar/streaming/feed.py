@@ -65,9 +65,17 @@ def _replace_partitions(rows: DataFrame, path: str, *by: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
-def _landed(spark: SparkSession, output: str) -> DataFrame | None:
-    """The landed events with their ``received_day`` and ``batch_id``; None before the first."""
-    return _read_or_none(spark, f"{output}/events")
+def _landed(spark: SparkSession, output: str, days: list[int] | None = None, batch_id: int | None = None) -> DataFrame | None:
+    """The landed events with their ``received_day`` and ``batch_id``; None if there are none.
+
+    Given ``days``, and perhaps a ``batch_id``, only their folders are listed,
+    so a batch costs the same however much has landed before.
+    """
+    folder = f"{output}/events"
+    if days is not None:
+        folder += "/received_day={%s}" % ",".join(map(str, days))
+        folder += "" if batch_id is None else f"/batch_id={batch_id}"
+    return _read_or_none(spark, folder, f"{output}/events")
 
 
 def _land(spark: SparkSession, feed: str, target: StreamTarget, max_files_per_trigger: int | None,
@@ -79,15 +87,14 @@ def _land(spark: SparkSession, feed: str, target: StreamTarget, max_files_per_tr
         session = batch.sparkSession
         day = F.floor(F.unix_micros("received_at") / DAY_MICROS).cast("int")
         new = batch.dropDuplicates(["event_id"]).withColumn("received_day", day)
-        landed = _landed(session, output)
-        if landed is not None:
-            days = [r["received_day"] for r in new.select("received_day").distinct().collect()]
-            earlier = landed.where((F.col("batch_id") < batch_id) & F.col("received_day").isin(days))
-            new = new.join(earlier.select("event_id"), "event_id", "left_anti")
+        days = [r["received_day"] for r in batch.select(day.alias("received_day")).where("received_day is not null").distinct().collect()]
+        earlier = _landed(session, output, days) if days else None
+        if earlier is not None:
+            new = new.join(earlier.where(F.col("batch_id") < batch_id).select("event_id"), "event_id", "left_anti")
         _replace_partitions(new.withColumn("batch_id", F.lit(batch_id)), f"{output}/events", "received_day", "batch_id")
-        landed = _landed(session, output)
-        if reduce and landed is not None:
-            rows = reduce(landed.where(F.col("batch_id") == batch_id).drop("batch_id", "received_day"))
+        landed = _landed(session, output, days, batch_id) if reduce and days else None
+        if landed is not None:
+            rows = reduce(landed.select(*RATING_EVENTS.fieldNames()))
             _replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), f"{output}/results", "batch_id")
 
     _finish(read_feed(spark, feed, max_files_per_trigger).writeStream.foreachBatch(merge)
@@ -128,9 +135,10 @@ def current_ratings_table(changes: DataFrame) -> DataFrame:
         F.col("latest.rated_at").alias("rated_at"), F.col("latest.event_id").alias("event_id"))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, table: str | None = None) -> DataFrame | None:
+    """The Parquet data at ``path``, part of the partitioned ``table``; None if nothing is there."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.option("basePath", table or path).parquet(path)
     except AnalysisException:
         return None
 
