@@ -24,56 +24,73 @@ from halfstar.llm.words import ALPHANUMERIC, hash_windows, hash_words, text_buff
 from halfstar.workspace import Workspace
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-# Windows per broadcast block: at about 250 bytes each, well under 100 MB.
-BLOCK_WINDOWS = 200_000
+# Windows per broadcast block. One takes 20 bytes and its share of the text, for which 16 are allowed; with the
+# lookup table a block stays under 100 MB.
+BLOCK_WINDOWS = 2_000_000
+TEXT_BYTES = 16
 HITS = "n_words long, hit_spans array<struct<first:int,last:int>>, hit_items array<string>"
 
 
-def item_windows(text: str | None, size: int) -> set[bytes]:
-    """Space-joined windows of ``size`` words; an item of fewer words, but not none, is one window."""
-    words = WORD.findall((text or "").encode().lower())
-    return {b" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
+class WindowSet:
+    """Windows of some benchmark texts, found by hash and confirmed by their words.
 
+    Windows overlap, so only the texts are kept, and where in them each window
+    lies. ``texts`` are lower-cased words joined by one space; one of fewer
+    than ``size`` words is one window.
+    """
 
-class WindowSet:
-    """Windows of some benchmark items, found by hash and confirmed by their words."""
-
-    def __init__(self, windows: dict[bytes, set[str]]):
-        self.by_size: dict[int, np.ndarray] = {}
-        self.windows: dict[int, list[tuple[bytes, set[str]]]] = defaultdict(list)
-        column = pa.array([w.decode() for w in windows], pa.string())
-        words = hash_words(*text_buffer(column), ALPHANUMERIC)
-        hashes = defaultdict(list)
-        for (text, items), low, high in zip(windows.items(), words.bounds[:-1], words.bounds[1:]):
-            h = hash_windows(words.hashes[low:high], int(high - low))[0]
-            hashes[int(high - low)].append(h)
-            self.windows[int(h)].append((text, items))
-        self.by_size = {n: np.unique(np.array(h, np.uint64)) for n, h in hashes.items()}
-        bits = max(16, min(24, (64 * len(windows)).bit_length()))
-        self.mask = np.uint64((1 << bits) - 1)
-        self.likely = {n: np.zeros(1 << bits, dtype=bool) for n in self.by_size}
-        for n, h in self.by_size.items():
-            self.likely[n][h & self.mask] = True
+    def __init__(self, texts: list[bytes], ids: list[str], size: int):
+        self.text, self.ids = b"".join(texts), ids
+        offsets = np.cumsum([0, *map(len, texts)])
+        words = hash_words(np.frombuffer(self.text, np.uint8), offsets, ALPHANUMERIC)
+        lengths = np.minimum(np.diff(words.bounds), size)
+        owners = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+        self.sizes = np.unique(lengths).tolist()
+        word_ends = np.append(words.starts[1:] - 1, len(self.text))
+        word_ends[words.bounds[1:] - 1] = offsets[1:]
+        parts = []
+        for n in self.sizes:
+            hashes = hash_windows(words.hashes, n)
+            owner = owners[:len(hashes)]
+            at = np.flatnonzero((lengths[owner] == n) & (np.arange(n, len(hashes) + n) <= words.bounds[owner + 1]))
+            parts.append((hashes[at], words.starts[at], word_ends[at + n - 1], owner[at]))
+        hashes, *places = map(np.concatenate, zip(*parts)) if parts else [np.zeros(0, np.uint64)] * 4
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.starts, self.ends, self.owners = (x[order].astype(np.int32) for x in places)
+        self.mask = np.uint64((1 << max(16, min(24, (64 * len(hashes)).bit_length()))) - 1)
+        self.likely = np.zeros(int(self.mask) + 1, dtype=bool)
+        self.likely[self.hashes & self.mask] = True
+
+    def windows(self, window_hash: np.uint64) -> dict[bytes, set[str]]:
+        """The windows of that hash, each with the ids of its items."""
+        found = defaultdict(set)
+        for i in range(*(int(np.searchsorted(self.hashes, window_hash, side)) for side in ("left", "right"))):
+            found[self.text[self.starts[i]:self.ends[i]]].add(self.ids[self.owners[i]])
+        return found
 
     def hits(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, Iterator[tuple[int, int, int, set[str]]]]:
         """Words per text, and (text, first word, last word, items) of each confirmed window."""
         words = hash_words(data, offsets, ALPHANUMERIC)
 
         def confirmed():
-            for size, known in self.by_size.items():
+            known: dict[np.uint64, dict[bytes, set[str]]] = {}
+            for size in self.sizes:
                 hashes = hash_windows(words.hashes, size)
-                at = np.flatnonzero(self.likely[size][hashes & self.mask])
-                at = at[known[np.minimum(np.searchsorted(known, hashes[at]), len(known) - 1)] == hashes[at]]
+                at = np.flatnonzero(self.likely[hashes & self.mask])
+                places = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
+                at = at[self.hashes[places] == hashes[at]]
                 texts = np.searchsorted(words.bounds, at, side="right") - 1
                 for i, text in zip(at.tolist(), texts.tolist()):
                     if i + size > words.bounds[text + 1]:
                         continue
                     end = words.starts[i + size] if i + size < words.bounds[text + 1] else offsets[text + 1]
                     found = b" ".join(WORD.findall(data[words.starts[i]:end].tobytes().lower())[:size])
-                    for window, items in self.windows[int(hashes[i])]:
-                        if window == found:
-                            first = i - int(words.bounds[text])
-                            yield text, first, first + size - 1, items
+                    if hashes[i] not in known:
+                        known[hashes[i]] = self.windows(hashes[i])
+                    if items := known[hashes[i]].get(found):
+                        first = i - int(words.bounds[text])
+                        yield text, first, first + size - 1, items
 
         return np.diff(words.bounds), confirmed()
 
@@ -117,16 +134,22 @@ def _scan(block, again: bool):
     return start
 
 
-def _blocks(benchmark: DataFrame, size: int, limit: int) -> Iterator[dict[bytes, set[str]]]:
-    """Windows with the ids of their items, at most about ``limit`` at a time."""
-    block: dict[bytes, set[str]] = defaultdict(set)
+def window_blocks(benchmark: DataFrame, size: int, limit: int) -> Iterator[WindowSet]:
+    """The benchmark's windows, at most ``limit`` at a time; longer items are cut where windows overlap."""
+    texts, ids, windows, held = [], [], 0, 0
     for item in benchmark.where("item_id is not null").select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        for window in item_windows(item["text"], size):
-            block[window].add(item["item_id"])
-            if len(block) >= limit:
-                yield block
-                block = defaultdict(set)
-    yield block
+        words = WORD.findall((item["text"] or "").encode().lower())
+        step = min(limit, 10_000)
+        for low in range(0, max(1, len(words) - size + 1) if words else 0, step):
+            part = words[low:low + step + size - 1]
+            text, more = b" ".join(part), max(1, len(part) - size + 1)
+            if texts and (windows + more > limit or held + len(text) > TEXT_BYTES * limit):
+                yield WindowSet(texts, ids, size)
+                texts, ids, windows, held = [], [], 0, 0
+            texts.append(text)
+            ids.append(item["item_id"])
+            windows, held = windows + more, held + len(text) + len(item["item_id"])
+    yield WindowSet(texts, ids, size)
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = 13,
@@ -143,11 +166,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     replaced, all others are kept, and repeated rows stay as they are.
     """
     spark, workspace, found = documents.sparkSession, None, documents
-    for n, block in enumerate(_blocks(benchmark, window_words, block_windows)):
+    for n, block in enumerate(window_blocks(benchmark, window_words, block_windows)):
         if n:
             workspace = workspace or Workspace(spark)
             found = workspace.save(found, f"contamination-{n}")
-        found = add_columns(found, HITS, _scan(spark.sparkContext.broadcast(WindowSet(block)), again=n > 0))
+        found = add_columns(found, HITS, _scan(spark.sparkContext.broadcast(block), again=n > 0))
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
     return found.withColumn("n_hit", n_hit).withColumn(
         "contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))

@@ -5,8 +5,9 @@ ones: every line sets its bits in the once-seen filter, and bits set again go
 to the twice-seen filter. Tasks build both from their own documents and merge
 them by filter segment. Only lines whose bits are all in the twice-seen filter
 may repeat; of those, 16-byte digests are shuffled to count documents exactly
-and to choose the occurrence that stays. The filters have a fixed size: past
-their capacity more lines are suspected and shuffled, with the same result.
+and to choose the occurrence that stays. The filters grow with the number of lines
+up to 128 MB; past that more lines are suspected and shuffled, with the same
+result.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import add_columns, one_by_one
+from halfstar.llm.hot_keys import join_counted
 from halfstar.llm.words import WHITE_SPACE
 from halfstar.workspace import Workspace
 
-FILTER_BITS = 1 << 27
+# Bounds of the filter's size in bits, and bits per line between them.
+LEAST_BITS, MOST_BITS, LINE_BITS = 1 << 27, 1 << 30, 8
 SEGMENT_BITS = 1 << 19
 PROBES = 2
 # Filter positions a task gathers before it writes them out as segments.
@@ -43,16 +46,21 @@ def _line_digests(text: str | None, min_chars: int) -> set[bytes]:
     return {d for line in (text or "").encode().split(b"\n") if (d := line_digest(line, min_chars))}
 
 
-def _positions(digests: list[bytes]) -> np.ndarray:
+def filter_bits(lines: int) -> int:
+    """Size of the filters for that many lines, a power of two."""
+    return min(max(1 << (LINE_BITS * lines - 1).bit_length(), LEAST_BITS), MOST_BITS)
+
+
+def _positions(digests: list[bytes], bits: int) -> np.ndarray:
     """The filter bits of each digest, one row per digest."""
     halves = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, PROBES)
-    return (halves % np.uint64(FILTER_BITS)).astype(np.int64)
+    return (halves % np.uint64(bits)).astype(np.int64)
 
 
-def _filter_parts(min_chars: int):
+def _filter_parts(min_chars: int, size: int):
     """Once-seen and twice-seen bits of a task's documents, one row per touched segment."""
     def parts(digests: list[bytes]) -> pa.RecordBatch:
-        bits, times = np.unique(_positions(digests), return_counts=True)
+        bits, times = np.unique(_positions(digests, size), return_counts=True)
         firsts = np.flatnonzero(np.diff(bits // SEGMENT_BITS, prepend=-1))
         rows = []
         for low, high in zip(firsts, [*firsts[1:], len(bits)]):
@@ -116,7 +124,7 @@ def _suspects(twice_seen, min_chars: int):
                 lines += found
                 ids += [doc_id] * len(found)
             if lines:
-                at = _positions(lines)
+                at = _positions(lines, 8 * len(seen))
                 likely = np.all(seen[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1, axis=1)
                 lines, ids = pa.array(lines, pa.binary()), pa.array(ids, batch.schema.field("doc_id").type)
                 yield pa.RecordBatch.from_arrays([lines, ids], names=["line", "doc_id"]).filter(pa.array(likely))
@@ -151,9 +159,11 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 20, min_documents
     """
     spark, workspace = documents.sparkSession, Workspace(documents.sparkSession)
     texts = documents.where("doc_id is not null").select("doc_id", "text")
-    parts = texts.select("text").mapInArrow(_filter_parts(min_chars), "segment int, once binary, twice binary")
+    breaks = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))
+    bits = filter_bits(texts.agg(F.sum(breaks + 1)).first()[0] or 0)
+    parts = texts.select("text").mapInArrow(_filter_parts(min_chars, bits), "segment int, once binary, twice binary")
     merged = parts.repartition("segment").mapInArrow(_merge_parts, "segment int, twice binary")
-    twice_seen = bytearray(FILTER_BITS // 8)
+    twice_seen = bytearray(bits // 8)
     for row in merged.collect():
         low = row["segment"] * SEGMENT_BITS // 8
         twice_seen[low:low + SEGMENT_BITS // 8] = row["twice"]
@@ -163,8 +173,8 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 20, min_documents
         texts.mapInArrow(_suspects(spark.sparkContext.broadcast(bytes(twice_seen)), min_chars), schema), "suspects")
     repeated = workspace.save(
         suspects.groupBy("line").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
-        .where(F.col("documents") >= min_documents).select("line", "keeper"), "repeated")
-    drops = workspace.save(suspects.join(repeated, "line").where("doc_id <> keeper")
+        .where(F.col("documents") >= min_documents), "repeated")
+    drops = workspace.save(join_counted(suspects, repeated, ["line"], "documents").where("doc_id <> keeper")
                            .groupBy("doc_id").agg(F.collect_set("line").alias("repeated_lines")), "drops")
     kept = [c for c in documents.columns if c.lower() not in ("n_lines", "n_dropped", "repeated_lines")]
     # Both sides grow with the documents, so the join is a shuffled one at every size.

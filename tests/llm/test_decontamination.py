@@ -1,10 +1,11 @@
 """Benchmark passages against a plain word-by-word search."""
 
+import pickle
 import re
 
 import pytest
 
-from halfstar.llm.decontamination import find_contamination, remove_contamination
+from halfstar.llm.decontamination import BLOCK_WINDOWS, find_contamination, remove_contamination, window_blocks
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -68,3 +69,16 @@ def test_removal_of_documents_and_spans(spark, documents):
     cut = remove_contamination(df, benchmark, spans_only=True)
     assert cut.columns == df.columns
     assert [r["text"] for r in cut.orderBy("doc_id").collect()] == ["Keep this. ! And this.", "nothing here", None]
+
+
+def test_a_block_of_windows_stays_small(spark):
+    # Items of every length from 1 to 13 words and long ones, 200,000 windows in all.
+    short = spark.range(65_000).selectExpr("id", "1 + id % 13 as n")
+    long = spark.range(135).selectExpr("100000 + id as id", "1012 as n")
+    benchmark = short.union(long).selectExpr(
+        "id as item_id", "concat_ws(' ', transform(sequence(1, n), i -> hex(hash(id, i)))) as text")
+    block, = window_blocks(benchmark, 13, BLOCK_WINDOWS)
+    assert len(block.hashes) == 200_000
+    table = len(block.likely)
+    assert len(pickle.dumps(block)) - table < 200_000 * 80
+    assert len(list(window_blocks(benchmark, 13, 50_000))) > 3

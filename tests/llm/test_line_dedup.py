@@ -4,7 +4,8 @@ from collections import defaultdict
 
 import pytest
 
-from halfstar.llm.line_dedup import drop_repeated_lines
+from halfstar.llm import line_dedup
+from halfstar.llm.line_dedup import drop_repeated_lines, filter_bits
 
 
 def key_of(line):
@@ -51,3 +52,15 @@ def test_null_ids_clashing_columns_and_empty_table(documents):
     assert sorted((str(r["doc_id"]), r["text"], r["line"]) for r in rows) == [
         ("1", "", "y"), ("2", "", "y"), ("3", line, "y"), ("None", line, "y")]
     assert drop_repeated_lines(documents([])).count() == 0
+
+
+def test_filter_follows_the_number_of_lines(documents, monkeypatch):
+    assert filter_bits(0) == filter_bits(1000) == 1 << 27
+    assert filter_bits(50_000_000) == 1 << 29
+    assert filter_bits(10**12) == 1 << 30
+    # Another size, and one that every line overfills, give the same result.
+    rows = [(i, f"a line that is found in {i % 40} documents\nonly document {i} has this line") for i in range(100)]
+    for bits in (1 << 19, 1 << 28):
+        monkeypatch.setattr(line_dedup, "LEAST_BITS", bits)
+        monkeypatch.setattr(line_dedup, "MOST_BITS", bits)
+        assert found(documents(rows)) == brute_force(rows)
