@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators import effects, prepare, splits
+from halfstar.operators import effects, monitoring, prepare, splits
 from halfstar.operators.partitioning import spread
 from halfstar.plans.common import rounded, tables
 from halfstar.sources import read_table
@@ -443,6 +443,15 @@ def predict_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
     return rounded(scored.select("event_id", "user_id", "movie_id", "rating", "prediction"))
 
 
+def monitor_rating_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Error, bias and drift of the movie + user model on the live feed, week by week."""
+    run = model_run(spark, folder)
+    (events,) = tables(spark, folder, "rating_events")
+    distinct = events.dropDuplicates(["event_id"]).where(F.col("rating").isNotNull())
+    scored = effects.predict(distinct.select("rated_at", "user_id", "movie_id", "rating"), run.model, "item_user")
+    return rounded(monitoring.weekly_model_health(scored, run.train))
+
+
 def rating_model_from_text(spark: SparkSession, rating_paths: str | list[str], catalog_paths: str | list[str],
                            workspace: Workspace | None = None) -> DataFrame:
     """The whole job from '::'-delimited rating and catalog files to the leaderboard.
