@@ -60,20 +60,32 @@ def cross_validate(rows: DataFrame, penalties: list[int], save, folds: int = FOL
     def off(k: int) -> Column:
         return F.col(f"s{k}") - F.col(f"n{k}") * F.lit(mu[k]).cast("double")
 
-    movies = rows.groupBy("movie_id").agg(*counts(), *(outside(k, F.col("rating")).alias(f"s{k}") for k in range(folds)))
-    movies = save(movies.select("movie_id", F.array(*(F.array(*(shrunken(k, off(k), p) for p in penalties)) for k in range(folds)))
-                                .alias("b_item")), "fold_item_effects")
+    # A movie's counts and sums give its effect for every penalty, so only these few numbers are sent to the rows.
+    movies = save(rows.groupBy("movie_id").agg(*counts(), *(outside(k, F.col("rating")).alias(f"s{k}") for k in range(folds))), "fold_item_sums")
     fits = [(k, i) for k in range(folds) for i in range(len(penalties))]
-    users = lookup(rows, movies, "movie_id").groupBy("user_id").agg(
+    by_user = lookup(rows.repartition("user_id"), movies.select("movie_id", *(F.col(c).alias(f"movie_{c}") for c in movies.columns[1:])), "movie_id")
+
+    def b_item(k: int, i: int) -> Column:
+        n = F.col(f"movie_n{k}")
+        return F.when(n > 0, (F.col(f"movie_s{k}") - n * F.lit(mu[k]).cast("double")) / (n + penalties[i]))
+
+    # Rows are dealt by user first: a total per fold and penalty is wide, and so each user has only one.
+    users = by_user.groupBy("user_id").agg(
         *counts(), *(outside(k, F.col("rating")).alias(f"s{k}") for k in range(folds)),
-        *(outside(k, F.col("b_item")[k][i]).alias(f"b{k}_{i}") for k, i in fits))
+        *(outside(k, b_item(k, i)).alias(f"b{k}_{i}") for k, i in fits))
     users = save(users.select("user_id", F.array(*(F.array(*(shrunken(k, off(k) - F.col(f"b{k}_{i}"), p) for i, p in enumerate(penalties)))
                                                    for k in range(folds))).alias("b_user")), "fold_user_effects")
-    scored = lookup(lookup(rows, movies, "movie_id"), users, "user_id").select(
-        "rating", F.element_at(F.array(*(F.lit(m).cast("double") for m in mu)), F.col("fold") + 1).alias("mu"),
-        F.element_at("b_item", F.col("fold") + 1).alias("b_item"), F.element_at("b_user", F.col("fold") + 1).alias("b_user"))
-    return list(scored.agg(*(F.sqrt(F.avg(F.pow(F.col("rating") - F.col("mu") - F.col("b_item")[i] - F.col("b_user")[i], 2))).alias(f"e{i}")
-                             for i in range(len(penalties)))).first())
+    # The user table is too wide for a broadcast by its row count; Spark chooses by its size.
+    scored = rows.join(users, "user_id", "left").select("movie_id", "rating", "fold", F.element_at("b_user", F.col("fold") + 1).alias("b_user"))
+
+    def of_fold(values: list[Column]) -> Column:
+        return F.element_at(F.array(*values), F.col("fold") + 1)
+
+    scored = lookup(scored, movies, "movie_id").select(
+        "rating", "b_user", of_fold([F.lit(m).cast("double") for m in mu]).alias("mu"),
+        of_fold([off(k) for k in range(folds)]).alias("off"), of_fold([F.col(f"n{k}") for k in range(folds)]).alias("n")).where("n > 0")
+    return list(scored.agg(*(F.sqrt(F.avg(F.pow(F.col("rating") - F.col("mu") - F.col("off") / (F.col("n") + p) - F.col("b_user")[i], 2))).alias(f"e{i}")
+                             for i, p in enumerate(penalties))).first())
 
 
 def tune_penalty(dev: DataFrame, validation: DataFrame, penalties: list[int], save) -> DataFrame:
