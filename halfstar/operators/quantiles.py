@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 2048
@@ -28,8 +28,13 @@ def _positions(n: int, p: float) -> tuple[int, int, float]:
     return k0, min(k0 + 1, n - 1), pos - k0
 
 
-def order_statistics(df: DataFrame, wanted: dict[str, set[int]], stats: dict[str, tuple]) -> dict:
-    """The k-th smallest non-null value (0-based) of each column for each wanted k."""
+def _between(v0: float, v1: float, part: float) -> float:
+    return v0 if part == 0 else v0 + part * (v1 - v0)
+
+
+def order_statistics(df: DataFrame, wanted: dict[str, set[int]], stats: dict[str, tuple], weight: Column | None = None) -> dict:
+    """The k-th smallest non-null value (0-based) of each column for each wanted k; a row stands for ``weight`` rows."""
+    weight = F.lit(1) if weight is None else weight
     found: dict[tuple[str, int], float] = {}
     # state: (column, k) -> (lo, hi, below, count of values in [lo, hi])
     state = {}
@@ -53,10 +58,10 @@ def order_statistics(df: DataFrame, wanted: dict[str, set[int]], stats: dict[str
             else:
                 scaled = (v / 2 - F.lit(lo / 2)) / F.lit(hi / 2 - lo / 2) * BUCKETS
                 bucket = F.least(F.floor(scaled), F.lit(BUCKETS - 1)).cast("double")
-            parts.append(F.when(inside, F.struct(F.lit(i).alias("i"), bucket.alias("b"), v.alias("v"))))
+            parts.append(F.when(inside, F.struct(F.lit(i).alias("i"), bucket.alias("b"), v.alias("v"), weight.alias("w"))))
         cells = (df.select(F.explode(F.filter(F.array(*parts), lambda s: s.isNotNull())).alias("cell"))
                  .select("cell.*")
-                 .groupBy("i", "b").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"),
+                 .groupBy("i", "b").agg(F.sum("w").alias("n"), F.min("v").alias("lo"),
                                         F.max("v").alias("hi"))
                  .collect())
         by_interval: dict[int, list] = {}
@@ -110,6 +115,19 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
                 out[c][p] = None
                 continue
             k0, k1, frac = _positions(n, p)
-            v0, v1 = found[(c, k0)], found[(c, k1)]
-            out[c][p] = v0 if frac == 0 else v0 + frac * (v1 - v0)
+            out[c][p] = _between(found[(c, k0)], found[(c, k1)], frac)
     return out
+
+
+def repeated_value_quantiles(df: DataFrame, column: str, probs: list[float]) -> tuple[dict[float, float | None], int]:
+    """The quantiles of ``exact_quantiles`` and the number of non-null values, for a column whose values repeat often.
+
+    Equal values are counted first, so the search scans one row per distinct value.
+    """
+    values = df.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("double").alias("value")).agg(F.count(F.lit(1)).alias("copies"))
+    n, low, high = values.agg(F.coalesce(F.sum("copies"), F.lit(0)), F.min("value"), F.max("value")).first()
+    if not n:
+        return dict.fromkeys(probs), 0
+    places = {p: _positions(n, p) for p in probs}
+    found = order_statistics(values, {"value": {k for place in places.values() for k in place[:2]}}, {"value": (n, low, high)}, F.col("copies"))
+    return {p: _between(found["value", k0], found["value", k1], part) for p, (k0, k1, part) in places.items()}, n

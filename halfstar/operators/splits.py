@@ -6,7 +6,9 @@ smallest split hash, a seeded MD5 of the row. Finding the boundary never
 ranks all rows: rows are counted per stratum and hash prefix (a small
 map-side combined aggregate), running totals over that small table locate
 the prefix holding the boundary, and only that prefix's distinct hashes are
-counted to find the boundary hash. Rows with a hash equal to the boundary are
+counted to find the boundary hash. Hashes are spread evenly, so the prefixes
+around the held-out share, where the boundary nearly always lies, are counted
+by whole hash at once and the rows are hashed a single time. Rows with a hash equal to the boundary are
 identical copies; if only some of them are held out, they are numbered per
 input partition, so even a group of copies holding a third of the data is
 spread over many tasks.
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.hashing import half_stars, split_hash
 from halfstar.operators.joins import flag_membership, lookup
-from halfstar.operators.quantiles import exact_quantiles
+from halfstar.operators.quantiles import repeated_value_quantiles
 
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 NULL_STRATUM = -1
@@ -37,9 +39,18 @@ def prefix_chars(rows: int) -> int:
     return chars
 
 
+def expected_prefixes(fraction: float, rows: int, chars: int) -> tuple[str, str]:
+    """First and last hash prefix within eight standard deviations of the held-out share of ``rows`` evenly spread hashes."""
+    reach = 8 * (fraction * (1 - fraction) / max(rows / 8, 1)) ** 0.5
+    low, high = (min(max(int((fraction + side * reach) * 16 ** chars), 0), 16 ** chars - 1) for side in (-1, 1))
+    return f"{low:0{chars}x}", f"{high:0{chars}x}"
+
+
 def quantile_breaks(df: DataFrame, column: str = "rating", counts: dict[str, int] | None = None) -> list[float]:
     """Distinct values among the 0, 25, 50, 75 and 100% quantiles, ascending."""
-    q = exact_quantiles(df, [column], QUARTILES, counts)[column]
+    q, n = repeated_value_quantiles(df, column, QUARTILES)
+    if counts is not None:
+        counts[column] = n
     return sorted({v for v in q.values() if v is not None})
 
 
@@ -86,8 +97,11 @@ def exact_holdout(df: DataFrame, stratum: Column, key: Column, fraction: float,
         "_key": key,
     }).withColumn("_prefix", F.substring("_key", 1, prefix_chars(n)))
 
-    # Pass 1: rows per stratum and hash prefix; locate the prefix holding the boundary.
-    prefixes = keyed.groupBy("_stratum", "_prefix").agg(F.count(F.lit(1)).alias("cnt"))
+    # Rows per stratum and hash prefix, near the expected boundary per whole hash; locate the prefix holding the boundary.
+    low, high = expected_prefixes(fraction, n, prefix_chars(n))
+    near = F.when(F.col("_prefix").between(low, high), F.col("_key"))
+    cells = keyed.groupBy("_stratum", "_prefix", near.alias("_key")).agg(F.count(F.lit(1)).alias("cnt")).persist()
+    prefixes = cells.groupBy("_stratum", "_prefix").agg(F.sum("cnt").alias("cnt"))
     running = Window.partitionBy("_stratum").orderBy("_prefix").rowsBetween(Window.unboundedPreceding, 0)
     prefixes = prefixes.withColumns({"cum": F.sum("cnt").over(running),
                                      "size": F.sum("cnt").over(Window.partitionBy("_stratum"))})
@@ -98,23 +112,31 @@ def exact_holdout(df: DataFrame, stratum: Column, key: Column, fraction: float,
                 .select("_stratum", "_prefix", (F.col("quota") - (F.col("cum") - F.col("cnt"))).alias("need"))
                 .collect())
     if not boundary:
+        cells.unpersist()
         return keyed.withColumn("held_out", F.lit(False)).drop("_stratum", "_key", "_prefix")
 
-    # Pass 2: distinct hashes inside each boundary prefix; locate the boundary hash.
-    in_boundary = F.lit(False)
-    need_of = {}
-    for r in boundary:
-        in_boundary = in_boundary | ((F.col("_stratum") == r["_stratum"]) & (F.col("_prefix") == r["_prefix"]))
-        need_of[r["_stratum"]] = r["need"]
+    # Distinct hashes inside each boundary prefix; locate the boundary hash.
+    def inside(rows: list) -> Column:
+        found = F.lit(False)
+        for r in rows:
+            found = found | ((F.col("_stratum") == r["_stratum"]) & (F.col("_prefix") == r["_prefix"]))
+        return found
+
+    need_of = {r["_stratum"]: r["need"] for r in boundary}
     need_col = F.lit(None).cast("long")
     for s, need in need_of.items():
         need_col = F.when(F.col("_stratum") == s, F.lit(need)).otherwise(need_col)
-    hashes = keyed.where(in_boundary).groupBy("_stratum", "_key").agg(F.count(F.lit(1)).alias("cnt"))
+    counted = [r for r in boundary if low <= r["_prefix"] <= high]
+    hashes = cells.where(inside(counted)).select("_stratum", "_key", "cnt")
+    others = [r for r in boundary if r not in counted]
+    if others:  # in small strata, or where copies of a row abound, the boundary can lie elsewhere
+        hashes = hashes.unionByName(keyed.where(inside(others)).groupBy("_stratum", "_key").agg(F.count(F.lit(1)).alias("cnt")))
     running_key = Window.partitionBy("_stratum").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
     edge = (hashes.withColumns({"cum": F.sum("cnt").over(running_key), "need": need_col})
             .where((F.col("cum") - F.col("cnt") < F.col("need")) & (F.col("need") <= F.col("cum")))
             .select("_stratum", "_key", "cnt", (F.col("need") - (F.col("cum") - F.col("cnt"))).alias("take"))
             .collect())
+    cells.unpersist()
 
     held = F.lit(False)
     partial = []
@@ -175,17 +197,14 @@ def split_with_cold_rule(spark: SparkSession, df: DataFrame, fraction: float, ta
                          extra_hash_columns: list[str] | None = None) -> SplitResult:
     """Stratified split; warm held rows become ``held_name``, cold ones ``cold_name``.
 
-    ``save(df, name)`` writes a table and returns it read back. Which rows are
-    held out follows from their hash, so it is worked out again where needed,
-    and full rows are written only once, with their final ``split``. Pass a
-    written ``df``, since it is read several times.
+    ``save(df, name, partition_by)`` writes a table and returns it read back.
+    Rows are written once by whether they are held out; only the held-out ones are read
+    again to be placed. Pass a written ``df``, since it is read several times.
     """
-    marked = stratified_split(df, fraction, tag, 1, extra_hash_columns)
+    marked = save(stratified_split(df, fraction, tag, 1, extra_hash_columns), f"{tag}_marked", ["held_out"])
+    marked = marked.withColumn("held_out", F.col("held_out").cast("boolean"))
     kept = marked.where(~F.col("held_out"))
-    keys = F.array(F.struct(F.lit("movie").alias("kind"), F.col("movie_id").alias("key")),
-                   F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("key")))
-    keys = save(kept.select(F.inline(keys)).distinct(), f"{tag}_keys_kept", ["kind"])
-    movies_kept, users_kept = (keys.where(F.col("kind") == kind).select(F.col("key").alias(f"{kind}_id")) for kind in ("movie", "user"))
-    placed = mark_warm(marked, movies_kept, users_kept)
-    split = F.when(~F.col("held_out"), F.lit(kept_name)).when(F.col("warm"), F.lit(held_name)).otherwise(F.lit(cold_name))
-    return SplitResult(save(placed.withColumn("split", split).drop("warm"), f"{tag}_split", ["split"]), movies_kept, users_kept)
+    movies_kept, users_kept = (save(kept.select(key).distinct(), f"{tag}_{key}s_kept") for key in ("movie_id", "user_id"))
+    placed = mark_warm(marked.where("held_out"), movies_kept, users_kept)
+    placed = save(placed.withColumn("split", F.when(F.col("warm"), F.lit(held_name)).otherwise(F.lit(cold_name))).drop("warm"), f"{tag}_placed", ["split"])
+    return SplitResult(kept.withColumn("split", F.lit(kept_name)).unionByName(placed), movies_kept, users_kept)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstar.operators import tuning
+from halfstar.operators import splits, tuning
 from halfstar.workspace import Workspace
 
 RATING = "user_id long, movie_id long, rating double, ts long"
@@ -26,3 +26,32 @@ def test_tuning_looks_up_narrow_tables_only(spark, ratings, monkeypatch):
     monkeypatch.setattr(tuning, "lookup", lambda rows, table, *more: tables.append(table) or lookup(rows, table, *more))
     tuning.cross_validate(ratings, list(range(11)), Workspace(spark).save)
     assert tables and all(len(t.columns) <= 11 and not any(isinstance(f.dataType, T.ArrayType) for f in t.schema) for t in tables)
+
+
+def test_holdout_boundary_is_found_in_one_pass(spark, ratings):
+    hashed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(key):
+        hashed.add(1)
+        return key
+
+    rows = ratings.withColumn("key", F.md5(F.col("ts").cast("string")))
+    marked = splits.exact_holdout(rows, F.lit(0), counted("key"), 0.1, 20_000)
+    assert hashed.value == 20_000
+    last = rows.orderBy("key").limit(2000).agg(F.max("key")).first()[0]
+    assert marked.where("held_out").count() == 2000 and marked.where(F.col("held_out") != (F.col("key") <= last)).isEmpty()
+
+
+def test_partitioned_tables_are_written_without_a_sort(spark, ratings):
+    seen = []
+
+    class Recorded(Workspace):
+        def path(self, name):
+            seen.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+            return super().path(name)
+
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    saved = Recorded(spark).save(ratings.withColumn("part", F.col("ts") % 3), "parts", ["part"])
+    assert int(seen[0]) >= 3 and saved.count() == 20_000
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
