@@ -122,7 +122,8 @@ def recommend(model: FactorModel, rated: DataFrame, k: int = 10, movies_at_once:
     time, so a catalog of any size passes through the same bounded memory.
     """
     spark = model.users.sparkSession
-    seen = rated.groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
+    # Dealt by user first, so that no task gathers the movies of all users in a large file part.
+    seen = rated.select("user_id", "movie_id").repartition("user_id").groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
     users = model.users.join(seen, "user_id", "left").select("user_id", "b_user", "user_factors", "seen")
     slices = max(1, -(-model.movies.count() // movies_at_once))
     parts = []

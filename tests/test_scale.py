@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstar.operators import splits, tuning
+from halfstar.operators import factors, splits, tuning
 from halfstar.plans import model_jobs
 from halfstar.workspace import Workspace
 
@@ -60,3 +60,10 @@ def test_partitioned_tables_are_written_without_a_sort(spark, ratings):
 
 def test_copies_of_ratings_are_dealt_before_they_are_grouped(spark, sf001):
     assert "REPARTITION_BY_COL" in plan(model_jobs.split_leakage_share_job(spark, sf001))
+
+
+def test_seen_movies_are_dealt_by_user_before_they_are_gathered(spark, ratings):
+    users = spark.createDataFrame([(1, 0.0, [0.5])], "user_id long, b_user double, user_factors array<float>")
+    movies = spark.createDataFrame([(m, 0.0, [0.1 * m]) for m in range(90)], "movie_id long, b_item double, movie_factors array<float>")
+    found = factors.recommend(factors.FactorModel(3.0, users, movies), ratings)
+    assert "REPARTITION_BY_COL" in plan(found)
