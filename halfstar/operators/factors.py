@@ -24,6 +24,7 @@ from halfstar.operators.joins import lookup
 RANK = 8
 PENALTY = 0.1
 ITERATIONS = 6
+BLOCK_ROWS = 4_000_000
 NUMBERING_BUCKETS = 1024
 # Rows of a factor table that may be broadcast; each is about 100 bytes.
 BROADCAST_FACTORS = 500_000
@@ -50,6 +51,11 @@ def numbered(keys: DataFrame, key: str, number: str) -> DataFrame:
     return dealt.join(F.broadcast(firsts), "_bucket").select(key, (F.col("_first") + within).cast("int").alias(number))
 
 
+def als_blocks(rows: int) -> int:
+    """Blocks of users and of movies for ``rows`` ratings, so that a task reads at most about ``BLOCK_ROWS`` of them."""
+    return max(10, -(-rows // BLOCK_ROWS))
+
+
 def fit_factors(ratings: DataFrame, save, rank: int = RANK, penalty: float = PENALTY,
                 iterations: int = ITERATIONS, seed: int = 1) -> FactorModel:
     """Fit effects and factors to ``ratings`` (``user_id``, ``movie_id`` and a non-null ``rating``).
@@ -69,8 +75,9 @@ def fit_factors(ratings: DataFrame, save, rank: int = RANK, penalty: float = PEN
     if mu is None:
         none = F.array().cast("array<float>")
         return FactorModel(mu, users.withColumn("user_factors", none), items.withColumn("movie_factors", none))
+    blocks = als_blocks(rows.count())
     fitted = ALS(rank=rank, maxIter=iterations, regParam=penalty, userCol="user", itemCol="item", ratingCol="residual",
-                 seed=seed, checkpointInterval=3).fit(rows)
+                 seed=seed, checkpointInterval=3, numUserBlocks=blocks, numItemBlocks=blocks).fit(rows)
     users = users.join(fitted.userFactors.select(F.col("id").alias("user"), F.col("features").alias("user_factors")), "user")
     items = items.join(fitted.itemFactors.select(F.col("id").alias("item"), F.col("features").alias("movie_factors")), "item")
     return FactorModel(mu, save(users.drop("user"), "user_factors"), save(items.drop("item"), "movie_factors"))

@@ -67,3 +67,8 @@ def test_seen_movies_are_dealt_by_user_before_they_are_gathered(spark, ratings):
     movies = spark.createDataFrame([(m, 0.0, [0.1 * m]) for m in range(90)], "movie_id long, b_item double, movie_factors array<float>")
     found = factors.recommend(factors.FactorModel(3.0, users, movies), ratings)
     assert "REPARTITION_BY_COL" in plan(found)
+
+
+def test_factor_blocks_grow_with_the_ratings():
+    assert factors.als_blocks(1000) == 10
+    assert all(rows / factors.als_blocks(rows) <= factors.BLOCK_ROWS for rows in (10**8, 10**9))
