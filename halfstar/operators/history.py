@@ -20,11 +20,13 @@ def history_features(events: DataFrame, ratings: DataFrame) -> DataFrame:
     Known ratings and questions are put in one order of time. So that a movie with
     a large share of all rows does not end up in one task, totals are first taken per
     day and summed over the days before; only the rows of one day are ordered.
+    What became known before the first day with a question only counts in those totals, as one day.
     """
     rated = events.where("rating is not null").select(*EVENT, "received_at").dropDuplicates(["event_id"])
     asked = F.unix_micros("rated_at")
     facts = ratings.select("user_id", "movie_id", "rating", (F.col("ts") * 1_000_000).alias("at")).unionByName(
         rated.select("user_id", "movie_id", "rating", F.unix_micros("received_at").alias("at")))
+    first_day = F.lit(rated.agg(F.floor(F.min(asked) / DAY)).first()[0]).cast("long")
     no_event = F.lit(None).cast(rated.select(F.struct(*EVENT, "received_at").alias("e")).schema["e"].dataType)
     # At the same time questions come first, so that they do not see what becomes known just then.
     rows = facts.select("user_id", "movie_id", "at", F.lit(1).alias("known"), F.col("rating").alias("value"), no_event.alias("event")) \
@@ -32,13 +34,14 @@ def history_features(events: DataFrame, ratings: DataFrame) -> DataFrame:
                                   F.struct(*EVENT, "received_at").alias("event")))
     sides = F.array(F.struct(F.lit("user").alias("side"), F.col("user_id").alias("key")),
                     F.struct(F.lit("movie").alias("side"), F.col("movie_id").alias("key")))
-    rows = rows.select(F.inline(sides), "at", F.floor(F.col("at") / DAY).alias("day"), "known", "value", "event")
+    day = F.greatest(F.floor(F.col("at") / DAY), first_day - 1)
+    rows = rows.select(F.inline(sides), "at", day.alias("day"), "known", "value", "event")
 
     days = rows.groupBy("side", "key", "day").agg(F.sum("known").alias("n"), F.sum("value").alias("total"))
     before = Window.partitionBy("side", "key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select("side", "key", "day", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("n", "total")))
     today = Window.partitionBy("side", "key", "day").orderBy("at", "known").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    found = rows.select("*", F.sum("known").over(today).alias("n"), F.sum("value").over(today).alias("total")) \
+    found = rows.where(F.col("day") >= first_day).select("*", F.sum("known").over(today).alias("n"), F.sum("value").over(today).alias("total")) \
         .where("known = 0").join(days, ["side", "key", "day"])
     itself = F.col("event.received_at") < F.col("event.rated_at")
     found = found.select("event", "side", (F.col("n") + F.col("n_before") - itself.cast("int")).alias("n"),

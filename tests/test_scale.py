@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstar.operators import factors, splits, tuning
+from halfstar.operators import factors, history, splits, tuning
 from halfstar.plans import model_jobs
 from halfstar.workspace import Workspace
 
@@ -72,3 +72,13 @@ def test_seen_movies_are_dealt_by_user_before_they_are_gathered(spark, ratings):
 def test_factor_blocks_grow_with_the_ratings():
     assert factors.als_blocks(1000) == 10
     assert all(rows / factors.als_blocks(rows) <= factors.BLOCK_ROWS for rows in (10**8, 10**9))
+
+
+def test_history_before_the_feed_is_not_put_in_order(spark):
+    events = spark.sql("select 1L as event_id, 1L as user_id, 1L as movie_id, 4D as rating, timestamp'2009-01-02 10:00:00' as rated_at, "
+                       "timestamp'2009-01-02 10:00:05' as received_at")
+    old = spark.createDataFrame([(1, 1, 3.0, 946_684_800), (1, 2, 5.0, 946_784_800), (2, 1, 1.0, 1_230_854_400), (1, 1, 2.0, 1_300_000_000)], RATING)
+    found = history.history_features(events, old)
+    assert "14246" in plan(found)  # the first day with a question, 2009-01-02
+    assert found.select("user_n", "user_mean", "movie_n", "movie_mean").collect() == [(2, 4.0, 2, 2.0)]
+    assert history.history_features(events.limit(0), old).count() == 0
