@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 from halfstar.operators.ingest import DROP_COLUMNS, QUARANTINE_COLUMNS, checked_drop_lines
 from halfstar.streaming.feed import StreamTarget
 
+# Files are small, so batches are bounded by size: the fixed work per batch then stays small beside its lines.
+BATCH_BYTES = 4_000_000_000
+
 WHOLE_FILE = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("modificationTime", T.TimestampType()),
@@ -46,9 +49,12 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 
 def read_drop_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of the folder's files as a stream; a batch takes files of ``BATCH_BYTES`` unless their number is given."""
     reader = spark.readStream.format("binaryFile").schema(WHOLE_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return file_lines(reader.load(folder))
 
 
