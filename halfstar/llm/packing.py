@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstar.llm.batches import one_by_one
+from halfstar.llm.batches import Compute, add_columns, one_by_one
 from halfstar.llm.tokens import text_tokenizer
 from halfstar.workspace import Workspace
 
@@ -32,7 +32,7 @@ MOST_LEFT = 0.75
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
-def _pieces(tokenizer: str, end_id: int, limit: int):
+def _pieces(tokenizer: str, end_id: int, limit: int, id_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = text_tokenizer(tokenizer)
         for batch in one_by_one(batches):
@@ -41,7 +41,7 @@ def _pieces(tokenizer: str, end_id: int, limit: int):
                 ids, bounds = tokens.encode(part.column("text"))
                 rows = []
                 for doc_id, a, b in zip(part.column("doc_id").to_pylist(), bounds[:-1], bounds[1:]):
-                    all_ids = np.append(ids[a:b], end_id).astype("<u4")
+                    all_ids = np.append(ids[a:b], end_id).astype(f"<u{id_bytes}")
                     for n, at in enumerate(range(0, len(all_ids), limit)):
                         cut = all_ids[at:at + limit]
                         rows.append((doc_id, n, at, len(cut), cut.tobytes()))
@@ -51,14 +51,25 @@ def _pieces(tokenizer: str, end_id: int, limit: int):
     return run
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, end_id: int = 1, max_tokens: int = 4096) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer: str, end_id: int = 1, max_tokens: int = 4096, id_bytes: int = 4) -> DataFrame:
     """Each document's ids and ``end_id``, cut after every ``max_tokens``: ``doc_id``, ``piece``, ``start``, ``length``, ``ids``.
 
-    ``ids`` holds little-endian unsigned 32-bit ids. ``tokenizer`` is the path
+    ``ids`` holds little-endian unsigned ids of ``id_bytes`` bytes, 4 unless the vocabulary fits into 2. ``tokenizer`` is the path
     of a ``tokenizers`` JSON file; special tokens are not added. A null text
     has only its end id.
     """
-    return documents.select("doc_id", "text").mapInArrow(_pieces(tokenizer, end_id, max_tokens), PIECES)
+    return documents.select("doc_id", "text").mapInArrow(_pieces(tokenizer, end_id, max_tokens, id_bytes), PIECES)
+
+
+def _widened() -> Compute:
+    def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        return {"ids": pa.array([np.frombuffer(ids, "<u2").astype("<u4").tobytes() for ids in batch.column("ids").to_pylist()], pa.binary())}
+    return compute
+
+
+def four_byte_ids(rows: DataFrame) -> DataFrame:
+    """``rows`` whose ``ids`` of two bytes each take four."""
+    return add_columns(rows, "ids binary", _widened).select(*rows.columns)
 
 
 def place_pieces(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,7 @@ from halfstar.llm import (
     toxicity,
     url_rules,
 )
-from halfstar.llm.packing import pack_pieces, sequence_tokens, token_pieces
+from halfstar.llm.packing import four_byte_ids, pack_pieces, sequence_tokens, token_pieces
 from halfstar.llm.token_records import read_index, read_token_records, write_token_records
 from halfstar.workspace import Workspace
 
@@ -84,12 +84,13 @@ def training_sequences(documents: DataFrame, tokenizers: str | None = None) -> D
     """The packed sequences themselves: ``sequence_id``, its token ``ids``, the ``pieces`` in it and their ``doc_ids``.
 
     Pieces are placed by their lengths alone; their ids are written once and
-    join the places afterwards.
+    join the places afterwards. On the way they take two bytes each, which hold
+    every id of this vocabulary.
     """
-    pieces = token_pieces(documents, tokenizer_file("word_bpe_49k.json", tokenizers), end_id=1, max_tokens=4096)
+    pieces = token_pieces(documents, tokenizer_file("word_bpe_49k.json", tokenizers), end_id=1, max_tokens=4096, id_bytes=2)
     pieces = Workspace(documents.sparkSession).save(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "token-pieces")
     places = pack_pieces(pieces.select("piece_id", "length")).select("piece_id", "sequence_id", "offset")
-    return sequence_tokens(pieces.join(places, "piece_id")).withColumn("doc_ids", F.transform("pieces", lambda p: p["doc_id"]))
+    return four_byte_ids(sequence_tokens(pieces.join(places, "piece_id"))).withColumn("doc_ids", F.transform("pieces", lambda p: p["doc_id"]))
 
 
 def score_toxicity(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
