@@ -11,6 +11,11 @@ def half_stars(rating: Column) -> Column:
     return (rating * 2).try_cast("bigint")
 
 
+def hash_text(tag: str, seed: int, *parts: Column) -> Column:
+    """``tag:seed:part1:...``; null parts are left out with their separator."""
+    return F.concat_ws(":", F.lit(tag), F.lit(str(seed)), *[p.cast("string") for p in parts])
+
+
 def split_hash(tag: str, seed: int, *parts: Column) -> Column:
-    """Lowercase hex MD5 of ``tag:seed:part1:...``; null parts are left out with their separator."""
-    return F.md5(F.concat_ws(":", F.lit(tag), F.lit(str(seed)), *[p.cast("string") for p in parts]))
+    """Lowercase hex MD5 of ``hash_text``."""
+    return F.md5(hash_text(tag, seed, *parts))

@@ -119,15 +119,26 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     return out
 
 
-def repeated_value_quantiles(df: DataFrame, column: str, probs: list[float]) -> tuple[dict[float, float | None], int]:
-    """The quantiles of ``exact_quantiles`` and the number of non-null values, for a column whose values repeat often.
+def value_counts(df: DataFrame, column: str, weight: Column | None = None) -> DataFrame:
+    """How many rows hold each value of ``column``, null included: ``value, copies``. A row stands for ``weight`` rows."""
+    return df.groupBy(F.col(column).cast("double").alias("value")).agg(F.sum(F.lit(1) if weight is None else weight).alias("copies"))
 
-    Equal values are counted first, so the search scans one row per distinct value.
-    """
-    values = df.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("double").alias("value")).agg(F.count(F.lit(1)).alias("copies"))
+
+def counted_quantiles(values: DataFrame, probs: list[float]) -> tuple[dict[float, float | None], int]:
+    """The quantiles of ``exact_quantiles`` and the number of non-null values, from a table of ``value_counts``."""
+    values = values.where(F.col("value").isNotNull())
     n, low, high = values.agg(F.coalesce(F.sum("copies"), F.lit(0)), F.min("value"), F.max("value")).first()
     if not n:
         return dict.fromkeys(probs), 0
     places = {p: _positions(n, p) for p in probs}
     found = order_statistics(values, {"value": {k for place in places.values() for k in place[:2]}}, {"value": (n, low, high)}, F.col("copies"))
     return {p: _between(found["value", k0], found["value", k1], part) for p, (k0, k1, part) in places.items()}, n
+
+
+def repeated_value_quantiles(df: DataFrame, column: str, probs: list[float]) -> tuple[dict[float, float | None], int]:
+    """``counted_quantiles`` of a column whose values repeat often: its rows are read once, then only its distinct values."""
+    values = value_counts(df, column).persist()
+    try:
+        return counted_quantiles(values, probs)
+    finally:
+        values.unpersist()

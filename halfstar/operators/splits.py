@@ -19,12 +19,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.hashing import half_stars, split_hash
+from halfstar.functions.hashing import half_stars, hash_text
 from halfstar.operators.joins import flag_membership, lookup
-from halfstar.operators.quantiles import repeated_value_quantiles
+from halfstar.operators.quantiles import counted_quantiles, repeated_value_quantiles, value_counts
 
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 NULL_STRATUM = -1
@@ -131,13 +131,22 @@ def exact_holdout(df: DataFrame, stratum: Column, key: Column, fraction: float,
     others = [r for r in boundary if r not in counted]
     if others:  # in small strata, or where copies of a row abound, the boundary can lie elsewhere
         hashes = hashes.unionByName(keyed.where(inside(others)).groupBy("_stratum", "_key").agg(F.count(F.lit(1)).alias("cnt")))
-    running_key = Window.partitionBy("_stratum").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
-    edge = (hashes.withColumns({"cum": F.sum("cnt").over(running_key), "need": need_col})
+    edge = boundary_hashes(hashes, need_col)
+    cells.unpersist()
+    return hold_up_to(keyed, edge).drop("_stratum", "_key", "_prefix")
+
+
+def boundary_hashes(hashes: DataFrame, need: Column) -> list[Row]:
+    """Per stratum the hash at which ``need`` rows are reached, the rows that have it (``cnt``) and how many of them to ``take``."""
+    running = Window.partitionBy("_stratum").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
+    return (hashes.withColumns({"cum": F.sum("cnt").over(running), "need": need})
             .where((F.col("cum") - F.col("cnt") < F.col("need")) & (F.col("need") <= F.col("cum")))
             .select("_stratum", "_key", "cnt", (F.col("need") - (F.col("cum") - F.col("cnt"))).alias("take"))
             .collect())
-    cells.unpersist()
 
+
+def hold_up_to(keyed: DataFrame, edge: list[Row]) -> DataFrame:
+    """``keyed`` plus ``held_out``: the rows of each stratum up to its boundary hash."""
     held = F.lit(False)
     partial = []
     for r in edge:
@@ -148,7 +157,7 @@ def exact_holdout(df: DataFrame, stratum: Column, key: Column, fraction: float,
             held = held | (in_s & (F.col("_key") < F.lit(r["_key"])))
             partial.append(r)
     if not partial:
-        return keyed.withColumn("held_out", held).drop("_stratum", "_key", "_prefix")
+        return keyed.withColumn("held_out", held)
 
     # Copies at a partly taken boundary hash: number them per input partition.
     is_tie = F.lit(False)
@@ -167,13 +176,69 @@ def exact_holdout(df: DataFrame, stratum: Column, key: Column, fraction: float,
                 .withColumn("_n", F.row_number().over(Window.partitionBy("_stratum", "_part").orderBy("_key"))))
     marked = numbered.withColumn("held_out", F.col("_offset") + F.col("_n") <= take_col) \
                      .drop("_part", "_offset", "_n")
-    return rest.unionByName(marked).drop("_stratum", "_key", "_prefix")
+    return rest.unionByName(marked)
+
+
+def surely_placed(fraction: float, rows: int) -> tuple[str, str]:
+    """Hashes below the first are held out and from the second on kept, if ``rows`` hashes are spread evenly.
+
+    The boundary lies between them, within eight standard deviations of its expected place.
+    """
+    reach = 8 * (fraction * (1 - fraction) / rows) ** 0.5
+    low, high = fraction - reach, fraction + reach
+    return f"{int(low * 16 ** 8):08x}" if low > 0 else "", f"{int(high * 16 ** 8) + 1:08x}" if high < 1 else "g"
+
+
+def write_holdout(df: DataFrame, fraction: float, name: str, save, values: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The kept and the held-out rows of ``exact_holdout`` per rating stratum, written while each row is hashed only once.
+
+    ``df`` has its hash as ``_key``, which is not among the columns returned.
+    Rows go to one of three parts of table ``name``: surely held out, surely
+    kept, or so near the boundary that it has to be found first. The last are
+    few. ``values`` are the ``value_counts`` of the ratings, if they can be had
+    without reading ``df``.
+    """
+    columns = [c for c in df.columns if c != "_key"]
+    values = (value_counts(df, "rating") if values is None else values).persist()
+    cuts = sorted({v for v in counted_quantiles(values, QUARTILES)[0].values() if v is not None})
+    stratum = F.coalesce(stratum_of(F.col("rating"), cuts), F.lit(NULL_STRATUM))
+    sizes = dict(values.withColumnRenamed("value", "rating").groupBy(stratum.alias("stratum")).agg(F.sum("copies")).collect())
+    values.unpersist()
+
+    low = high = F.lit(None).cast("string")
+    for s, size in sizes.items():
+        first, last = surely_placed(fraction, size)
+        low, high = F.when(F.col("_stratum") == s, first).otherwise(low), F.when(F.col("_stratum") == s, last).otherwise(high)
+    part = F.when(F.col("_key") < low, "held_out").when(F.col("_key") >= high, "kept").otherwise("near")
+    placed = df.withColumn("_stratum", stratum).withColumn("part", part)
+    table = save(placed.select(*columns, F.when(F.col("part") == "near", F.col("_key")).alias("_key"), "part"), name, ["part"])
+    held, kept, near = (table.where(F.col("part") == p).drop("part") for p in ("held_out", "kept", "near"))
+
+    f = Fraction(fraction).limit_denominator(1_000_000)
+    sure = dict(held.groupBy(stratum.alias("stratum")).agg(F.count(F.lit(1))).collect())
+    need = {s: -(-size * f.numerator // f.denominator) - sure.get(s, 0) for s, size in sizes.items()}
+    need_col = F.lit(None).cast("long")
+    for s, rows in need.items():
+        need_col = F.when(F.col("_stratum") == s, F.lit(rows)).otherwise(need_col)
+    near = near.withColumn("_stratum", stratum)
+    edge = boundary_hashes(near.groupBy("_stratum", "_key").agg(F.count(F.lit(1)).alias("cnt")), need_col)
+    if {r["_stratum"] for r in edge} == {s for s, rows in need.items() if rows}:
+        near = save(hold_up_to(near, edge).select(*columns, "held_out"), f"{name}_near")
+        return tuple(sure_rows.select(*columns).unionByName(near.where(F.col("held_out") == side).drop("held_out"))
+                     for sure_rows, side in ((kept, False), (held, True)))
+    # Where copies of a row abound, hashes are not spread evenly and the boundary can lie anywhere.
+    exact = exact_holdout(df.withColumnRenamed("_key", "_hash"), stratum, F.col("_hash"), fraction, sum(sizes.values()))
+    exact = save(exact.select(*columns, "held_out"), f"{name}_exact")
+    return exact.where(~F.col("held_out")).drop("held_out"), exact.where("held_out").drop("held_out")
+
+
+def holdout_text(tag: str = "holdout", seed: int = 1) -> Column:
+    """The text of a rating that the split hashes."""
+    return hash_text(tag, seed, F.col("user_id"), F.col("movie_id"), half_stars(F.col("rating")), F.col("ts"))
 
 
 def holdout_hash(tag: str = "holdout", seed: int = 1, extra: list[str] | None = None) -> Column:
-    parts = [F.col("user_id"), F.col("movie_id"), half_stars(F.col("rating")), F.col("ts")]
-    parts += [F.col(c) for c in (extra or [])]
-    return split_hash(tag, seed, *parts)
+    return F.md5(F.concat_ws(":", holdout_text(tag, seed), *[F.col(c).cast("string") for c in (extra or [])]))
 
 
 @dataclass
@@ -192,19 +257,16 @@ def mark_warm(marked: DataFrame, movies_kept: DataFrame, users_kept: DataFrame)
                   .drop("_movie_seen", "_user_seen")
 
 
-def split_with_cold_rule(spark: SparkSession, df: DataFrame, fraction: float, tag: str,
-                         kept_name: str, held_name: str, cold_name: str, save,
-                         extra_hash_columns: list[str] | None = None) -> SplitResult:
-    """Stratified split; warm held rows become ``held_name``, cold ones ``cold_name``.
+def split_with_cold_rule(df: DataFrame, fraction: float, tag: str, kept_name: str, held_name: str, cold_name: str, save,
+                         name: str, values: DataFrame | None = None) -> SplitResult:
+    """Stratified split by the hash column ``_key``; warm held rows become ``held_name``, cold ones ``cold_name``.
 
     ``save(df, name, partition_by)`` writes a table and returns it read back.
-    Rows are written once by whether they are held out; only the held-out ones are read
-    again to be placed. Pass a written ``df``, since it is read several times.
+    All rows are written once, as table ``name``; only the held-out ones are read again to be placed.
     """
-    marked = save(stratified_split(df, fraction, tag, 1, extra_hash_columns), f"{tag}_marked", ["held_out"])
-    marked = marked.withColumn("held_out", F.col("held_out").cast("boolean"))
-    kept = marked.where(~F.col("held_out"))
+    kept, held = write_holdout(df, fraction, name, save, values)
     movies_kept, users_kept = (save(kept.select(key).distinct(), f"{tag}_{key}s_kept") for key in ("movie_id", "user_id"))
-    placed = mark_warm(marked.where("held_out"), movies_kept, users_kept)
+    placed = mark_warm(held, movies_kept, users_kept)
     placed = save(placed.withColumn("split", F.when(F.col("warm"), F.lit(held_name)).otherwise(F.lit(cold_name))).drop("warm"), f"{tag}_placed", ["split"])
-    return SplitResult(kept.withColumn("split", F.lit(kept_name)).unionByName(placed), movies_kept, users_kept)
+    table = kept.withColumns({"held_out": F.lit(False), "split": F.lit(kept_name)}).unionByName(placed.withColumn("held_out", F.lit(True)))
+    return SplitResult(table, movies_kept, users_kept)

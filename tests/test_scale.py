@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstar.operators import factors, history, splits, tuning
+from halfstar.operators import factors, history, quantiles, splits, tuning
 from halfstar.plans import model_jobs
 from halfstar.workspace import Workspace
 
@@ -44,6 +44,34 @@ def test_holdout_boundary_is_found_in_one_pass(spark, ratings):
     assert marked.where("held_out").count() == 2000 and marked.where(F.col("held_out") != (F.col("key") <= last)).isEmpty()
 
 
+def test_split_tables_are_written_while_each_row_is_hashed_once(spark, ratings):
+    hashed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(key):
+        hashed.add(1)
+        return key
+
+    keyed = ratings.withColumn("_key", counted(F.md5(F.col("ts").cast("string"))))
+    kept, held = splits.write_holdout(keyed, 0.1, "rows", Workspace(spark).save, quantiles.value_counts(ratings, "rating"))
+    assert hashed.value == 20_000
+    want = splits.exact_holdout(ratings, splits.stratum_of(F.col("rating"), splits.quantile_breaks(ratings)),
+                                F.md5(F.col("ts").cast("string")), 0.1)
+    for part, side in ((kept, False), (held, True)):
+        assert sorted(part.collect()) == sorted(want.where(F.col("held_out") == side).drop("held_out").collect())
+
+
+@pytest.mark.parametrize("copied", [0, 1, 2, 3, 4, 5])
+def test_split_tables_are_exact_where_most_rows_are_copies(spark, copied):
+    """One row makes nine tenths of a stratum, so the boundary is not where evenly spread hashes have it."""
+    copies = spark.range(9000).selectExpr(f"{copied}L as user_id", "1L as movie_id", "3D as rating", "5L as ts")
+    rows = copies.unionByName(spark.range(1000).selectExpr("id + 10 as user_id", "2L as movie_id", "3D as rating", "id as ts"))
+    kept, held = splits.write_holdout(rows.withColumn("_key", splits.holdout_hash()), 0.1, "rows", Workspace(spark).save)
+    assert (kept.count(), held.count()) == (9000, 1000)
+    last, first = (t.agg(f(splits.holdout_hash())).first()[0] for t, f in ((held, F.max), (kept, F.min)))
+    assert last <= first
+
+
 def test_partitioned_tables_are_written_without_a_sort(spark, ratings):
     seen = []
 
