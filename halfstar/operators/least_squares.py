@@ -32,11 +32,11 @@ class LeastSquaresFit:
     iterations: int
 
 
-def _pairs(rows: DataFrame, value: str) -> DataFrame:
-    """Each row's ``value`` credited to its movie (kind 0) and its user (kind 1)."""
-    both = F.array(F.struct(F.lit(0).alias("kind"), F.col("movie_id").alias("key"), F.col(value).alias("v")),
-                   F.struct(F.lit(1).alias("kind"), F.col("user_id").alias("key"), F.col(value).alias("v")))
-    return rows.select(F.inline(both))
+def _totals(rows: DataFrame, **values: str) -> DataFrame:
+    """Sums of columns per movie (kind 0) and per user (kind 1), in one pass; ``values`` names each sum's column."""
+    both = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(key).alias("key"), *[F.col(c).alias(c) for c in values.values()])
+                     for kind, key in enumerate(("movie_id", "user_id"))])
+    return rows.select(F.inline(both)).groupBy("kind", "key").agg(*[F.sum(c).alias(name) for name, c in values.items()])
 
 
 def _split(vec: DataFrame, column: str):
@@ -58,8 +58,7 @@ def fit_least_squares(train: DataFrame, mu: float, save, tolerance: float = TOLE
     rows = save(train.where(F.col("rating").isNotNull()).groupBy("movie_id", "user_id").agg(
         F.sum(F.col("rating") - F.lit(mu)).alias("y"), F.count("*").cast("double").alias("n")), "ls_rows")
     # g = A'y - A'A x with x = 0; z = g / diag(A'A); p = z.
-    g0 = _pairs(rows, "y").groupBy("kind", "key").agg(F.sum("v").alias("g")).join(
-        _pairs(rows, "n").groupBy("kind", "key").agg(F.sum("v").alias("d")), ["kind", "key"])
+    g0 = _totals(rows, g="y", d="n")
     vec = save(g0.select("kind", "key", "d", F.lit(0.0).alias("x"), "g",
                          (F.col("g") / F.col("d")).alias("p")), "ls_v0")
     n_items = vec.where(F.col("kind") == 0).count()
@@ -75,7 +74,7 @@ def fit_least_squares(train: DataFrame, mu: float, save, tolerance: float = TOLE
         item, user = _split(vec, "p")
         applied = rows.join(item_side(item), "movie_id", "left").join(user_side(user), "user_id", "left") \
                       .withColumn("q", F.col("n") * (F.col("_i") + F.col("_u")))
-        ap = save(_pairs(applied, "q").groupBy("kind", "key").agg(F.sum("v").alias("ap")), f"ls_ap{it}")
+        ap = save(_totals(applied, ap="q"), f"ls_ap{it}")
         joined = vec.join(ap, ["kind", "key"], "left").withColumn("ap", F.coalesce("ap", F.lit(0.0)))
         pap = joined.agg(F.sum(F.col("p") * F.col("ap"))).first()[0]
         if not pap:
