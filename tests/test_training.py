@@ -98,6 +98,22 @@ def test_similar_movies_equal_brute_force(spark, save, share):
     same(sorted(similarity.similar_movies(spark.createDataFrame(rows, RATING), save, share=share).collect()), want)
 
 
+def test_an_account_that_rated_everything_makes_no_table_of_movie_pairs(spark, save):
+    # Made up for the test: one user rated 1000 movies, odd ones low and even ones high, so each half is wholly alike.
+    written = {}
+
+    def counted(df, name):
+        table = save(df, name)
+        written[name] = table.count()
+        return table
+
+    rows = spark.range(1, 1001).selectExpr("7L as user_id", "id as movie_id", "if(id % 2 = 0, 4.0D, 2.0D) as rating", "id as ts")
+    found = sorted(map(tuple, similarity.similar_movies(rows, counted).collect()))
+    assert found == [(m, rank, other, 1.0, 1) for m in range(1, 1001)
+                     for rank, other in enumerate([o for o in range(2 - m % 2, 30, 2) if o != m][:10], 1)]
+    assert max(written.values()) <= 1000 * 10 * similarity.LEAST_BLOCKS
+
+
 def test_history_features_equal_brute_force(spark):
     rng = random.Random(8)
     start = 1_230_768_000
