@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstar.operators import factors, history, quantiles, splits, tuning
+from halfstar.operators import factors, history, ingest, quantiles, splits, tuning
 from halfstar.plans import model_jobs
 from halfstar.workspace import Workspace
 
@@ -111,6 +111,11 @@ def test_titles_are_not_written_per_label_and_found_again(spark, ratings, tmp_pa
     assert "title" not in model_jobs.model_run(spark, str(tmp_path)).train_test.table.columns
 
 
+def test_live_events_and_ratings_are_dealt_by_pair_before_they_are_sorted(spark, ratings):
+    events = spark.sql("select 1L as event_id, 1L as user_id, 1L as movie_id, 4D as rating, timestamp'2009-01-02 10:00:00' as rated_at")
+    assert "REPARTITION_BY_COL" in plan(ingest.apply_feed(ratings, events))
+
+
 def test_seen_movies_are_dealt_by_user_before_they_are_gathered(spark, ratings):
     users = spark.createDataFrame([(1, 0.0, [0.5])], "user_id long, b_user double, user_factors array<float>")
     movies = spark.createDataFrame([(m, 0.0, [0.1 * m]) for m in range(90)], "movie_id long, b_item double, movie_factors array<float>")
